@@ -19,8 +19,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of the raw day text that can name a day.
-ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+# (``\z`` anchors the end of the text; ``$`` would also accept a final newline.)
+ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000

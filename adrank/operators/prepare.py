@@ -33,13 +33,19 @@ NULL_PRODUCT = "null_product"
 NULL_TYPE = "null_type"
 
 
-def active_side(advertisers: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """The allow-list as the right side of a semi-join, broadcast if it is small.
+def active_side(
+    advertisers: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, distinct: bool = False
+) -> DataFrame:
+    """The allow-list as the right side of a join, broadcast if it is small.
 
     Runs one small aggregate over the allow-list to measure it; the result is
     marked for broadcast only when the measured size is within the limit.
+    Semi- and anti-joins ignore repeated ids; pass ``distinct=True`` for a
+    side that is left-joined to flag activity, so that no row is multiplied.
     """
     ids = advertisers.select("advertiser_id").where(F.col("advertiser_id").isNotNull())
+    if distinct:
+        ids = ids.distinct()
     measured = ids.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.octet_length("advertiser_id")), F.lit(0)).alias("chars"),

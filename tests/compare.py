@@ -28,9 +28,8 @@ def norm(value):
             return value
         return float(f"{value:.10g}")
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
+        # Naive values are local time of this process (how PySpark returns them).
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, dict):
         return tuple(sorted((norm(k), norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
