@@ -17,6 +17,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrank import schemas
 from adrank.functions.dates import as_date, log_day, raw_day_filter
@@ -63,10 +64,17 @@ def keep_active(df: DataFrame, active: DataFrame) -> DataFrame:
     return df.join(active, "advertiser_id", "left_semi").select(*df.columns)
 
 
+def day_of(log: DataFrame) -> Column:
+    """The day of a log row: parsed from raw text, or taken as is once ingested."""
+    if isinstance(log.schema["date"].dataType, T.DateType):
+        return F.col("date")
+    return log_day("date")
+
+
 def countable_ads(ads_views: DataFrame) -> DataFrame:
-    """Ad events that can be counted, with their parsed day (any type text)."""
+    """Ad events that can be counted, with their day (any type text)."""
     return ads_views.select(
-        log_day("date").alias("date"), "advertiser_id", "product_id", "type"
+        day_of(ads_views).alias("date"), "advertiser_id", "product_id", "type"
     ).where(
         F.col("date").isNotNull()
         & F.col("advertiser_id").isNotNull()
@@ -76,8 +84,8 @@ def countable_ads(ads_views: DataFrame) -> DataFrame:
 
 
 def countable_views(product_views: DataFrame) -> DataFrame:
-    """Page views that can be counted, with their parsed day."""
-    return product_views.select(log_day("date").alias("date"), "advertiser_id", "product_id").where(
+    """Page views that can be counted, with their day."""
+    return product_views.select(day_of(product_views).alias("date"), "advertiser_id", "product_id").where(
         F.col("date").isNotNull() & F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
@@ -39,17 +40,21 @@ def norm(value):
     return value
 
 
-def spark_rows(df: DataFrame) -> list[tuple]:
-    return [tuple(norm(v) for v in row) for row in df.collect()]
+def norm_row(row, json_at: set[int]) -> tuple:
+    return tuple(norm(json.loads(v)) if i in json_at and v is not None else norm(v) for i, v in enumerate(row))
 
 
-def assert_matches(df: DataFrame, folder: str, sql: str, check_names: bool = True) -> int:
-    """Assert the DataFrame holds exactly the rows the SQL returns (any order)."""
+def assert_matches(df: DataFrame, folder: str, sql: str, check_names: bool = True, json_cols=("doc",)) -> int:
+    """Assert the DataFrame holds exactly the rows the SQL returns (any order).
+
+    Columns named in ``json_cols`` hold JSON text and compare as parsed JSON.
+    """
     cols, expected = duck_rows(folder, sql)
     if check_names:
         assert df.columns == cols, f"columns {df.columns} != {cols}"
-    got = Counter(spark_rows(df))
-    want = Counter(tuple(norm(v) for v in row) for row in expected)
+    json_at = {i for i, c in enumerate(df.columns) if c in json_cols}
+    got = Counter(norm_row(r, json_at) for r in df.collect())
+    want = Counter(norm_row(r, json_at) for r in expected)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
