@@ -62,3 +62,8 @@ def assert_matches(df: DataFrame, folder: str, sql: str, check_names: bool = Tru
         f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
     )
     return sum(want.values())
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    """The DataFrame's rows, normalised for comparison."""
+    return [norm_row(r, set()) for r in df.collect()]
