@@ -1,0 +1,53 @@
+"""A versioned table that streaming jobs upsert into, exactly once.
+
+Each micro-batch writes the rows it changed as a new version,
+``<root>/date=<day>/batch_id=<n>``, replacing only its own version folders. A
+micro-batch replayed after a restart has the same id and the same rows, so it
+rewrites the same folders: nothing is counted twice or lost. Readers take the
+newest version of each key (or of each group, for lists that replace each
+other whole); filtering on ``date`` prunes to the day folders involved.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "batch_id"
+
+
+def write_version(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows as version ``batch_id``."""
+    (
+        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", BATCH)
+        .parquet(root)
+    )
+
+
+def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every stored version (empty if nothing was written yet)."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(root).select(*full.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def latest_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of each key (an aggregate: partial per task, then merged)."""
+    values = [c for c in versions.columns if c not in keys and c != BATCH]
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def latest_groups(versions: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of the newest version of each group (a list replaced whole)."""
+    newest = F.max(BATCH).over(Window.partitionBy(*group))
+    return versions.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH)
