@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 # Shapes of the raw day text that can name a day.
 # (``\z`` anchors the end of the text; ``$`` would also accept a final newline.)
+PLAIN_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
@@ -32,16 +33,27 @@ def _col(c: Column | str) -> Column:
 
 
 def log_day(raw: Column | str) -> Column:
-    """The day named by a raw log date text, or NULL when it names none."""
+    """The day named by a raw log date text, or NULL when it names none.
+
+    Each shape is recognised by a regular expression that fixes its digits,
+    then read with Spark's own date cast, which rejects impossible days
+    (``2025-09-31``) and is far cheaper than a pattern formatter. Day-first
+    text is rearranged into ``yyyy-MM-dd`` before the cast.
+    """
     raw = _col(raw)
-    return F.when(
-        raw.rlike(ISO_DAY_PATTERN), F.try_to_date(F.substring(raw, 1, 10), "yyyy-MM-dd")
-    ).when(raw.rlike(DAY_FIRST_PATTERN), F.try_to_date(raw, "d/M/yyyy"))
+    parts = F.split(raw, "/")
+    day_first_as_iso = F.concat_ws("-", parts[2], F.lpad(parts[1], 2, "0"), F.lpad(parts[0], 2, "0"))
+    return (
+        F.when(raw.rlike(PLAIN_ISO_PATTERN), raw.try_cast("date"))
+        .when(raw.rlike(ISO_DAY_PATTERN), F.substring(raw, 1, 10).try_cast("date"))
+        .when(raw.rlike(DAY_FIRST_PATTERN), day_first_as_iso.try_cast("date"))
+    )
 
 
 def iso_day(raw: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text (as in exported result tables) read as a date."""
-    return F.try_to_date(_col(raw), "yyyy-MM-dd")
+    raw = _col(raw)
+    return F.when(raw.rlike(PLAIN_ISO_PATTERN), raw.try_cast("date"))
 
 
 def day_text(day: Column | str) -> Column:

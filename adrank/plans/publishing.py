@@ -54,11 +54,16 @@ def export_results(spark: SparkSession, root: str, export_root: str | None = Non
 def register_results_table(
     spark: SparkSession, root: str, table: str = "recommendations", path: str | None = None
 ) -> DataFrame:
-    """Publish the export as a named table partitioned by date, replacing its contents."""
+    """Publish the export as a named table partitioned by date, replacing its contents.
+
+    The name is qualified with the current database, so a temporary view of
+    the same name never shadows the table.
+    """
     path = path or job_folder(spark, f"table-{table}")
+    name = table if "." in table else f"{spark.catalog.currentDatabase()}.{table}"
     typed = audit.import_published_results(read_published_recs(spark, root))
-    typed.write.mode("overwrite").partitionBy("date").option("path", path).saveAsTable(table)
-    return spark.table(table).select(*schemas.RECOMMENDATIONS.fieldNames())
+    typed.write.mode("overwrite").partitionBy("date").option("path", path).saveAsTable(name)
+    return spark.table(name).select(*schemas.RECOMMENDATIONS.fieldNames())
 
 
 def publish_to_database(
