@@ -17,6 +17,7 @@ from adrank import schemas
 from adrank.functions.dates import as_date, iso_day
 from adrank.operators import analytics, scoring
 from adrank.operators.prepare import active_side, countable_ads, countable_views, keep_active
+from adrank.session import shared_dir
 from adrank.sources.tables import read_logs, read_published_recs
 
 
@@ -151,11 +152,22 @@ def model_overlap_from_logs(spark: SparkSession, root: str) -> DataFrame:
     return analytics.model_overlap(scored_lists(spark, root))
 
 
+def checkpointed_lists(spark: SparkSession, root: str, k: int = schemas.DEFAULT_K) -> DataFrame:
+    """Scored lists saved to the shared checkpoint folder.
+
+    Lists are small next to the logs; saving them once lets a query derive a
+    parameter (the latest day) and then answer from the saved lists, instead
+    of scanning the logs twice.
+    """
+    shared_dir(spark)
+    return scored_lists(spark, root, k).checkpoint(eager=True)
+
+
 def new_products_from_logs(
     spark: SparkSession, root: str, modelo: str = schemas.CTR_MODEL, day: _dt.date | str | None = None
 ) -> DataFrame:
-    day = as_date(day) if day is not None else latest_log_day(spark, root)
-    return analytics.new_products(scored_lists(spark, root), modelo, day)
+    lists = checkpointed_lists(spark, root)
+    return analytics.new_products(lists, modelo, as_date(day) if day is not None else latest_day(lists))
 
 
 def variation_series_from_logs(spark: SparkSession, root: str, modelo: str = schemas.CTR_MODEL) -> DataFrame:
@@ -166,5 +178,5 @@ def history_from_logs(
     spark: SparkSession, root: str, day: _dt.date | str | None = None,
     days_back: int = analytics.DEFAULT_HISTORY_DAYS,
 ) -> DataFrame:
-    day = as_date(day) if day is not None else latest_log_day(spark, root)
-    return analytics.history(scored_lists(spark, root), day, days_back)
+    lists = checkpointed_lists(spark, root)
+    return analytics.history(lists, as_date(day) if day is not None else latest_day(lists), days_back)
