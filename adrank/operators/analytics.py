@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.dates import as_date, day_text, iso_day
-from adrank.functions.lists import ordered_array, ordered_join
+from adrank.functions.lists import ordered_array, ordered_join, split_products
 from adrank.operators.scoring import LISTS_CTE
 
 M1, M2 = schemas.CTR_MODEL, schemas.VIEWS_MODEL
@@ -203,6 +203,31 @@ def variation_series(lists: DataFrame, modelo: str) -> DataFrame:
     return series.select(F.lit(modelo).alias("modelo"), "advertiser_id", "variations", "total_variations")
 
 
+def list_sizes(lists: DataFrame) -> DataFrame:
+    """Per list: its distinct products and its rows (stored copies included)."""
+    return lists.groupBy("date", "advertiser_id", "modelo").agg(
+        F.countDistinct("product_id").alias("products"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def next_list_day(lists: DataFrame) -> DataFrame:
+    """Per advertiser, model and list day: the next day that has a list (NULL for the last)."""
+    days = lists.select("modelo", "advertiser_id", "date").distinct()
+    following = F.lead("date").over(Window.partitionBy("modelo", "advertiser_id").orderBy("date"))
+    return days.withColumn("next_date", following)
+
+
+def split_lists(lists: DataFrame) -> DataFrame:
+    """Every list as comma-joined text and as the array it splits back into."""
+    joined = recommendation_lists(lists).drop("n_products")
+    return joined.withColumn("product_list", split_products("products"))
+
+
+def variation_ranking(lists: DataFrame, modelo: str) -> DataFrame:
+    """Advertisers ordered by total list-size change, largest first (ties by id)."""
+    return variation_series(lists, modelo).orderBy(F.desc("total_variations"), "advertiser_id")
+
+
 def list_turnover(lists: DataFrame) -> DataFrame:
     """Per list, its size and how many products entered and left since the
     same advertiser and model's list of the previous calendar day."""
@@ -394,3 +419,19 @@ MODEL_OVERLAP_FROM_LOGS_SQL = model_overlap_sql(SCORED_LISTS_CTE)
 NEW_PRODUCTS_FROM_LOGS_SQL = new_products_sql(SCORED_LISTS_CTE)
 VARIATION_SERIES_FROM_LOGS_SQL = variation_series_sql(SCORED_LISTS_CTE)
 HISTORY_FROM_LOGS_SQL = history_sql(SCORED_LISTS_CTE)
+
+LIST_SIZES_SQL = f"""WITH {PUBLISHED_LISTS_CTE}
+SELECT date, advertiser_id, modelo, count(DISTINCT product_id) AS products, count(*) AS rows
+FROM plists GROUP BY date, advertiser_id, modelo"""
+
+NEXT_LIST_DAY_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
+days AS (SELECT DISTINCT modelo, advertiser_id, date FROM plists)
+SELECT modelo, advertiser_id, date,
+       lead(date) OVER (PARTITION BY modelo, advertiser_id ORDER BY date) AS next_date
+FROM days"""
+
+SPLIT_LISTS_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
+joined AS (
+  SELECT date, advertiser_id, modelo, string_agg(product_id, ',' ORDER BY pos) AS products
+  FROM plists GROUP BY date, advertiser_id, modelo)
+SELECT date, advertiser_id, modelo, products, string_split(products, ',') AS product_list FROM joined"""

@@ -168,3 +168,15 @@ def stage_day(
     return staged.select(
         "log", F.lit(day).alias("date"), "advertiser_id", "product_id", "type", "logged_at"
     )
+
+
+def previous_day_logs(ads_views: DataFrame, product_views: DataFrame, run_date: _dt.date | str) -> DataFrame:
+    """Both raw logs cut to the day before ``run_date`` (all advertisers), with typed day."""
+    day = as_date(run_date) - _dt.timedelta(days=1)
+    rows = both_logs(for_raw_day(ads_views, day), for_raw_day(product_views, day))
+    return rows.select("log", F.lit(day).alias("date"), "advertiser_id", "product_id", "type", "logged_at")
+
+
+def active_log_rows(ads_views: DataFrame, product_views: DataFrame, active: DataFrame) -> DataFrame:
+    """Every raw row of both logs whose advertiser is on the allow-list, as stored."""
+    return both_logs(keep_active(ads_views, active), keep_active(product_views, active))

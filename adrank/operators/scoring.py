@@ -41,6 +41,17 @@ def ctr_counts(counted_ads: DataFrame) -> DataFrame:
     )
 
 
+def ad_event_counts(ads_views: DataFrame, active: DataFrame) -> DataFrame:
+    """Counted ad events per day, active advertiser, product and type text."""
+    counted = keep_active(countable_ads(ads_views), active)
+    return counted.groupBy(*KEYS, "type").agg(F.count(F.lit(1)).alias("events"))
+
+
+def sorted_lists(recommendations: DataFrame) -> DataFrame:
+    """The list table in day, advertiser, model and rank order (a range-partitioned sort)."""
+    return recommendations.orderBy("date", "advertiser_id", "modelo", "rank")
+
+
 def ctr_stats(ads_views: DataFrame, active: DataFrame) -> DataFrame:
     """Per day, active advertiser and product: clicks, impressions and CTR.
 
@@ -191,3 +202,7 @@ SELECT date, advertiser_id, product_id, modelo, rank FROM lists"""
 OVERLAP_TABLE_SQL = f"""WITH {LISTS_CTE}
 SELECT date, advertiser_id, product_id, modelo, rank,
        advertiser_id || product_id AS advertiser_product FROM lists"""
+
+AD_EVENT_COUNTS_SQL = f"""WITH {COUNTED_ADS_CTE}
+SELECT date, advertiser_id, product_id, type, count(*) AS events
+FROM counted_ads GROUP BY date, advertiser_id, product_id, type"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.dates import as_date, iso_day
-from adrank.operators import analytics, scoring
+from adrank.operators import analytics, audit, scoring
 from adrank.operators.prepare import active_side, countable_ads, countable_views, keep_active
 from adrank.session import shared_dir
 from adrank.sources.tables import read_logs, read_published_recs
@@ -180,3 +180,37 @@ def history_from_logs(
 ) -> DataFrame:
     lists = checkpointed_lists(spark, root)
     return analytics.history(lists, as_date(day) if day is not None else latest_day(lists), days_back)
+
+
+def list_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.list_sizes(_published(spark, root))
+
+
+def next_list_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.next_list_day(_published(spark, root))
+
+
+def split_lists(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.split_lists(_published(spark, root))
+
+
+def variation_ranking(spark: SparkSession, root: str, modelo: str = schemas.CTR_MODEL) -> DataFrame:
+    return analytics.variation_ranking(_published(spark, root), modelo)
+
+
+def lists_of_day(spark: SparkSession, root: str, day: _dt.date | str | None = None) -> DataFrame:
+    """The exported lists of one day (default: the latest), typed, with explicit rank.
+
+    The day is matched on the raw text first, so Parquet skips other days.
+    """
+    published = read_published_recs(spark, root)
+    day = as_date(day) if day is not None else latest_day(published.select(iso_day("date").alias("date")))
+    one_day = published.where(F.col("date") == F.lit(day.isoformat()))
+    return audit.import_published_results(one_day).where(F.col("date") == F.lit(day))
+
+
+LISTS_OF_DAY_SQL = """WITH imported AS (
+  SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, advertiser_id, product_id, modelo,
+         row_number() OVER (PARTITION BY date, advertiser_id, modelo ORDER BY row_index) AS rank
+  FROM published_recs)
+SELECT * FROM imported WHERE date = (SELECT max(date) FROM imported)"""

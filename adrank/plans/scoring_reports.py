@@ -6,11 +6,16 @@ DataFrame; the caller decides whether to collect, write or stream it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank import schemas
 from adrank.operators import scoring
+from adrank.functions.dates import duckdb_log_day
+from adrank.operators import prepare
 from adrank.operators.prepare import active_side
+from adrank.plans.list_reports import latest_log_day
 from adrank.sources.tables import read_advertisers, read_ads_views, read_logs, read_product_views
 
 
@@ -50,3 +55,46 @@ def consolidate(spark: SparkSession, root: str, k: int = schemas.DEFAULT_K) -> D
 def overlap_table(spark: SparkSession, root: str, k: int = schemas.DEFAULT_K) -> DataFrame:
     """The consolidated lists with the advertiser-product key."""
     return scoring.overlap_table(consolidate(spark, root, k))
+
+
+def previous_day_logs(spark: SparkSession, root: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Both logs cut to the day before ``run_date`` (default: the day after the latest list day)."""
+    logs = read_logs(spark, root)
+    run_date = run_date if run_date is not None else latest_log_day(spark, root) + _dt.timedelta(days=1)
+    return prepare.previous_day_logs(logs.ads_views, logs.product_views, run_date)
+
+
+def active_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row of both logs that belongs to an active advertiser."""
+    logs = read_logs(spark, root)
+    return prepare.active_log_rows(logs.ads_views, logs.product_views, active_side(logs.advertisers))
+
+
+def ad_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counted ad events per day, active advertiser, product and type."""
+    return scoring.ad_event_counts(read_ads_views(spark, root), active_side(read_advertisers(spark, root)))
+
+
+def sorted_lists(spark: SparkSession, root: str, k: int = schemas.DEFAULT_K) -> DataFrame:
+    """The consolidated lists sorted by day, advertiser, model and rank."""
+    return scoring.sorted_lists(consolidate(spark, root, k))
+
+
+# Reference SQL (DuckDB) of the log preparation reports.
+_DAY = duckdb_log_day("date")
+_ALLOW = "(SELECT advertiser_id FROM advertisers WHERE advertiser_id IS NOT NULL)"
+
+PREVIOUS_DAY_LOGS_SQL = f"""WITH {scoring.COUNTED_ADS_CTE},
+{scoring.COUNTED_VIEWS_CTE},
+params AS (SELECT max(date) AS d FROM (SELECT date FROM counted_ads UNION ALL SELECT date FROM counted_views) u)
+SELECT 'ads_views' AS log, d AS date, advertiser_id, product_id, type, logged_at
+FROM ads_views, params WHERE {_DAY} = d
+UNION ALL
+SELECT 'product_views', d, advertiser_id, product_id, CAST(NULL AS VARCHAR), logged_at
+FROM product_views, params WHERE {_DAY} = d"""
+
+ACTIVE_LOG_ROWS_SQL = f"""SELECT 'ads_views' AS log, date, advertiser_id, product_id, type, logged_at
+FROM ads_views WHERE advertiser_id IN {_ALLOW}
+UNION ALL
+SELECT 'product_views', date, advertiser_id, product_id, CAST(NULL AS VARCHAR), logged_at
+FROM product_views WHERE advertiser_id IN {_ALLOW}"""

@@ -61,8 +61,14 @@ def append_rows(rows: DataFrame, root: str) -> None:
     rows.write.mode("append").parquet(root)
 
 
-# Ids are kept exactly: Spark's CSV writer trims surrounding blanks unless told not to.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Text is kept exactly: Spark's CSV writer trims surrounding blanks unless told
+# not to, and NULL is written as \N so that it stays apart from an empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -54,3 +54,17 @@ def read_logs(spark: SparkSession, root: str) -> Logs:
         read_product_views(spark, root),
         read_advertisers(spark, root),
     )
+
+
+def read_logs_csv(spark: SparkSession, folder: str) -> Logs:
+    """The three scoring inputs from headed CSV folders ``<folder>/<table>``.
+
+    Columns are bound by name (any order, extra columns ignored) and ids stay
+    text; ``logged_at`` is read as a UTC timestamp.
+    """
+    from adrank.sources.store import read_csv_by_name
+
+    def read(name: str):
+        return read_csv_by_name(spark, f"{folder.rstrip('/')}/{name}", schemas.TABLES[name])
+
+    return Logs(read("ads_views"), read("product_views"), read("advertisers"))
