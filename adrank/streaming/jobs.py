@@ -371,7 +371,8 @@ def daily_recommendations(
     rewrites the same versions and the same days.
     """
     spark = ads.sparkSession
-    counts_root, clock_root, emitted_root = f"{work_root}/counts", f"{work_root}/clock", f"{work_root}/emitted"
+    counts_root, clock_root = f"{work_root}/counts", f"{work_root}/clock"
+    days_root, emitted_root = f"{work_root}/days", f"{work_root}/emitted"
     clock_schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("seen", T.LongType())])
     emitted_schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("emitted", T.BooleanType())])
 
@@ -395,29 +396,33 @@ def daily_recommendations(
             F.count_if(~F.col("is_ad")).cast("bigint").alias("views"),
         )
         versioned.write_version(increments, counts_root, batch_id)
+        touched = increments.select("date").distinct().withColumn("seen", F.lit(None).cast("bigint"))
+        versioned.write_version(touched, days_root, batch_id)
         seen = batch.agg(F.max(logged_micros("logged_at")).alias("seen")).select(
             F.lit(None).cast("date").alias("date"), "seen"
         )
         versioned.write_version(seen, clock_root, batch_id)
         batch.unpersist()
 
-        clock = versioned.read_versions(spark, clock_root, clock_schema).where(F.col(versioned.BATCH) <= batch_id)
-        now = clock.agg(F.max("seen")).first()[0]
+        up_to_now = F.col(versioned.BATCH) <= batch_id
+        now = versioned.read_versions(spark, clock_root, clock_schema).where(up_to_now).agg(F.max("seen")).first()[0]
         if now is None:
             return
-        emitted_before = {
-            r["date"]
-            for r in versioned.read_versions(spark, emitted_root, emitted_schema)
+        emitted_before = (
+            versioned.read_versions(spark, emitted_root, emitted_schema)
             .where(F.col(versioned.BATCH) < batch_id)
             .select("date")
-            .distinct()
-            .collect()
-        }
-        pending_days = versioned.read_versions(spark, counts_root, DAY_COUNTS).select("date").distinct()
+        )
+        # Days with counts (one small row per day and batch), not yet emitted,
+        # whose run time the stream has reached.
         closing = [
             r["date"]
-            for r in pending_days.where(run_time_micros("date", hours) <= F.lit(now)).collect()
-            if r["date"] not in emitted_before
+            for r in versioned.read_versions(spark, days_root, clock_schema)
+            .where(up_to_now & (run_time_micros("date", hours) <= F.lit(now)))
+            .select("date")
+            .distinct()
+            .join(emitted_before, "date", "left_anti")
+            .collect()
         ]
         if not closing:
             return
