@@ -188,16 +188,28 @@ def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
 # --------------------------------------------------------------------------- running counts
 
 
+# Micro-batches between compactions of a running-count table.
+COMPACT_EVERY = 50
+
+
 def _versioned_update(
     aggregated: DataFrame,
     root: str,
     checkpoint: str,
     continuous: bool,
     after: Callable[[DataFrame, int], None] | None = None,
+    schema: T.StructType | None = None,
+    keys: list[str] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
+    spark = aggregated.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         versioned.write_version(batch, root, batch_id)
+        if schema is not None and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            # Fold the touched days' committed versions (all before this batch).
+            versioned.compact(spark, root, schema, keys, _touched_days(batch), batch_id - 1)
         if after is not None:
             after(batch, batch_id)
         batch.unpersist()
@@ -219,23 +231,29 @@ def _view_counts(views: DataFrame, active: DataFrame) -> DataFrame:
     return counted.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
 
 
-def ctr_counts(ads: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool = False) -> None:
+def ctr_counts(
+    ads: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool = False,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
     """Keep clicks and impressions per day, active advertiser and product up to date."""
-    _versioned_update(_ctr_counts(ads, active), root, checkpoint, continuous)
+    _versioned_update(
+        _ctr_counts(ads, active), root, checkpoint, continuous, schema=CTR_COUNTS, keys=KEYS,
+        compact_every=compact_every,
+    )
 
 
 def read_ctr_stats(spark: SparkSession, root: str) -> DataFrame:
-    counts = versioned.latest_rows(versioned.read_versions(spark, root, CTR_COUNTS), KEYS)
+    counts = versioned.read_current(spark, root, CTR_COUNTS, KEYS)
     return counts.select(*KEYS, "clicks", "impressions", ctr("clicks", "impressions").alias("ctr"))
 
 
 def view_counts(views: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool = False) -> None:
     """Keep page views per day, active advertiser and product up to date."""
-    _versioned_update(_view_counts(views, active), root, checkpoint, continuous)
+    _versioned_update(_view_counts(views, active), root, checkpoint, continuous, schema=VIEW_COUNTS, keys=KEYS)
 
 
 def read_view_counts(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.latest_rows(versioned.read_versions(spark, root, VIEW_COUNTS), KEYS)
+    return versioned.read_current(spark, root, VIEW_COUNTS, KEYS)
 
 
 def active_traffic(
@@ -249,11 +267,11 @@ def active_traffic(
         F.count_if(is_ad & (F.col("type") == schemas.CLICK)).cast("bigint").alias("clicks"),
         F.count_if(~is_ad).cast("bigint").alias("views"),
     )
-    _versioned_update(counts, root, checkpoint, continuous)
+    _versioned_update(counts, root, checkpoint, continuous, schema=TRAFFIC, keys=LIST_KEYS)
 
 
 def read_active_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.latest_rows(versioned.read_versions(spark, root, TRAFFIC), LIST_KEYS)
+    return versioned.read_current(spark, root, TRAFFIC, LIST_KEYS)
 
 
 def late_rows(
@@ -270,11 +288,11 @@ def late_rows(
     counts = late.groupBy("log", "date").agg(
         F.count(F.lit(1)).alias("late_rows"), F.max("logged_at").alias("last_logged_at")
     )
-    _versioned_update(counts, root, checkpoint, continuous)
+    _versioned_update(counts, root, checkpoint, continuous, schema=LATE_ROWS, keys=["log", "date"])
 
 
 def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.latest_rows(versioned.read_versions(spark, root, LATE_ROWS), ["log", "date"])
+    return versioned.read_current(spark, root, LATE_ROWS, ["log", "date"])
 
 
 # --------------------------------------------------------------------------- maintained lists
@@ -305,15 +323,15 @@ def top_ctr(
         days = _touched_days(batch)
         if not days:
             return
-        current = versioned.latest_rows(
-            versioned.read_versions(spark, counts_root, CTR_COUNTS).where(F.col("date").isin(days)), KEYS
-        )
+        current = versioned.read_current(spark, counts_root, CTR_COUNTS, KEYS, days)
         touched = batch.select(*LIST_KEYS).distinct()
         scored = current.join(touched, LIST_KEYS, "left_semi").withColumn("ctr", ctr("clicks", "impressions"))
         lists = scoring.top_k(scored, "ctr", k).select(*TOP_CTR.fieldNames())
         versioned.write_version(lists, lists_root, batch_id)
 
-    _versioned_update(_ctr_counts(ads, active), counts_root, checkpoint, continuous, rerank)
+    _versioned_update(
+        _ctr_counts(ads, active), counts_root, checkpoint, continuous, rerank, schema=CTR_COUNTS, keys=KEYS
+    )
 
 
 def top_product(
@@ -332,14 +350,14 @@ def top_product(
         days = _touched_days(batch)
         if not days:
             return
-        current = versioned.latest_rows(
-            versioned.read_versions(spark, counts_root, VIEW_COUNTS).where(F.col("date").isin(days)), KEYS
-        )
+        current = versioned.read_current(spark, counts_root, VIEW_COUNTS, KEYS, days)
         touched = batch.select(*LIST_KEYS).distinct()
         lists = scoring.top_k(current.join(touched, LIST_KEYS, "left_semi"), "views", k)
         versioned.write_version(lists.select(*TOP_PRODUCT.fieldNames()), lists_root, batch_id)
 
-    _versioned_update(_view_counts(views, active), counts_root, checkpoint, continuous, rerank)
+    _versioned_update(
+        _view_counts(views, active), counts_root, checkpoint, continuous, rerank, schema=VIEW_COUNTS, keys=KEYS
+    )
 
 
 def read_lists(spark: SparkSession, lists_root: str, schema: T.StructType) -> DataFrame:

@@ -6,10 +6,18 @@ micro-batch replayed after a restart has the same id and the same rows, so it
 rewrites the same folders: nothing is counted twice or lost. Readers take the
 newest version of each key (or of each group, for lists that replace each
 other whole); filtering on ``date`` prunes to the day folders involved.
+
+Versions accumulate, so a long-running job compacts them: :func:`compact`
+folds all versions of some days up to a committed batch into one *base*
+snapshot per day (``<root>/_base/date=<day>/cut=<batch>``), and
+:func:`read_current` reads the newest base plus only the later versions,
+selected by a static partition filter. Compaction deletes nothing, and a
+rerun rebuilds the same snapshot.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -51,3 +59,76 @@ def latest_groups(versions: DataFrame, group: Sequence[str]) -> DataFrame:
     """The rows of the newest version of each group (a list replaced whole)."""
     newest = F.max(BATCH).over(Window.partitionBy(*group))
     return versions.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH)
+
+
+BASE = "_base"
+CUT = "cut"
+
+
+def _read_base(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField(CUT, T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(f"{root}/{BASE}").select(*full.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def read_current(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    days: Sequence[_dt.date] | None = None,
+    up_to_batch: int | None = None,
+) -> DataFrame:
+    """The newest row of each key: newest base snapshot plus later versions only.
+
+    With ``days`` given, only those day folders are read; with ``up_to_batch``
+    only versions and snapshots up to that batch. The cut of each day is looked
+    up first (one small read), so the later versions are chosen by a partition
+    filter and older version folders are never opened.
+    """
+    base = _read_base(spark, root, schema)
+    versions = read_versions(spark, root, schema)
+    if days is not None:
+        base = base.where(F.col("date").isin(list(days)))
+        versions = versions.where(F.col("date").isin(list(days)))
+    if up_to_batch is not None:
+        base = base.where(F.col(CUT) <= up_to_batch)
+        versions = versions.where(F.col(BATCH) <= up_to_batch)
+    cuts = {r["date"]: r["c"] for r in base.groupBy("date").agg(F.max(CUT).alias("c")).collect()}
+    if not cuts:
+        return latest_rows(versions, keys)
+    newer = F.lit(True)
+    for day, cut in cuts.items():
+        newer = newer & ((F.col("date") != F.lit(day)) | (F.col(BATCH) > F.lit(cut)))
+    in_snapshot = F.lit(False)
+    for day, cut in cuts.items():
+        in_snapshot = in_snapshot | ((F.col("date") == F.lit(day)) & (F.col(CUT) == F.lit(cut)))
+    snapshot = base.where(in_snapshot).withColumnRenamed(CUT, BATCH)
+    return latest_rows(snapshot.unionByName(versions.where(newer)), keys)
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    days: Sequence[_dt.date],
+    up_to_batch: int,
+) -> None:
+    """Fold the versions of ``days`` up to ``up_to_batch`` into a base snapshot.
+
+    Call it only with batches that are committed (never replayed), for
+    example the batch before the one being processed.
+    """
+    if not days or up_to_batch < 0:
+        return
+    current = read_current(spark, root, schema, keys, days, up_to_batch)
+    (
+        current.withColumn(CUT, F.lit(up_to_batch).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", CUT)
+        .parquet(f"{root}/{BASE}")
+    )

@@ -39,7 +39,7 @@ def fed(spark, sf_small, tmp_path_factory):
         ads = S.log_stream(spark, str(base / "ads"), schemas.ADS_VIEWS, max_files_per_trigger=1)
         views = S.log_stream(spark, str(base / "views"), schemas.PRODUCT_VIEWS, max_files_per_trigger=1)
         S.ingest_logs(ads, views, f"{work}/landed", f"{work}/quarantine", f"{work}/ck-ingest")
-        S.ctr_counts(ads, active, f"{work}/ctr", f"{work}/ck-ctr")
+        S.ctr_counts(ads, active, f"{work}/ctr", f"{work}/ck-ctr", compact_every=2)
         S.top_ctr(ads, active, f"{work}/ctr2", f"{work}/top-ctr", f"{work}/ck-top-ctr")
         S.top_product(views, active, f"{work}/views", f"{work}/top-product", f"{work}/ck-top-product")
         S.daily_recommendations(ads, views, active, f"{work}/daily-state", f"{work}/daily", f"{work}/ck-daily")

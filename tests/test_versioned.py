@@ -1,0 +1,34 @@
+"""The versioned table: newest row per key, with and without compaction."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+from pyspark.sql import types as T
+
+from adrank.streaming import versioned
+
+SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType()), T.StructField("key", T.StringType()), T.StructField("n", T.LongType())]
+)
+
+
+def test_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rng = random.Random(1)
+    days = [dt.date(2025, 10, 1), dt.date(2025, 10, 2)]
+    newest = {}
+    for batch in range(8):
+        # Made-up changed rows of one micro-batch.
+        rows = [(rng.choice(days), f"k{rng.randint(0, 9)}", batch * 100 + i) for i in range(6)]
+        rows = list({(d, k): (d, k, n) for d, k, n in rows}.values())
+        versioned.write_version(spark.createDataFrame(rows, SCHEMA), root, batch)
+        newest.update({(d, k): n for d, k, n in rows})
+        if batch == 4:
+            versioned.compact(spark, root, SCHEMA, ["date", "key"], days, 3)
+            versioned.compact(spark, root, SCHEMA, ["date", "key"], days, 3)
+        current = versioned.read_current(spark, root, SCHEMA, ["date", "key"])
+        assert {(r["date"], r["key"]): r["n"] for r in current.collect()} == newest
+    one_day = versioned.read_current(spark, root, SCHEMA, ["date", "key"], [days[0]])
+    assert {(r["date"], r["key"]) for r in one_day.collect()} == {k for k in newest if k[0] == days[0]}
