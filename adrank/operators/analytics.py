@@ -379,7 +379,8 @@ NEW_PRODUCTS_SQL = new_products_sql(PUBLISHED_LISTS_CTE)
 NEW_PRODUCTS_BY_ADVERTISER_SQL = new_products_sql(PUBLISHED_LISTS_CTE, same_advertiser=True)
 VARIATION_SERIES_SQL = variation_series_sql(PUBLISHED_LISTS_CTE)
 
-LIST_TURNOVER_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
+def list_turnover_sql(lists_cte: str) -> str:
+    return f"""WITH {lists_cte},
 sets AS (SELECT DISTINCT date, advertiser_id, modelo, product_id FROM plists),
 sizes AS (SELECT date, advertiser_id, modelo, count(*) AS size FROM sets GROUP BY ALL),
 entered AS (
@@ -399,6 +400,9 @@ SELECT s.date, s.advertiser_id, s.modelo, s.size, e.entered, coalesce(g.left_cou
 FROM sizes s JOIN entered e USING (date, advertiser_id, modelo)
 LEFT JOIN gone g USING (date, advertiser_id, modelo)"""
 
+
+LIST_TURNOVER_SQL = list_turnover_sql(PUBLISHED_LISTS_CTE)
+
 OVERLAP_COUNTS_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
 per AS (
   SELECT date, advertiser_id, product_id,
@@ -435,3 +439,4 @@ joined AS (
   SELECT date, advertiser_id, modelo, string_agg(product_id, ',' ORDER BY pos) AS products
   FROM plists GROUP BY date, advertiser_id, modelo)
 SELECT date, advertiser_id, modelo, products, string_split(products, ',') AS product_list FROM joined"""
+LIST_TURNOVER_FROM_LOGS_SQL = list_turnover_sql(SCORED_LISTS_CTE)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import iso_day
-from adrank.operators.analytics import PUBLISHED_LISTS_CTE, overlap_counts
+from adrank.operators.analytics import PUBLISHED_LISTS_CTE, SCORED_LISTS_CTE, overlap_counts
 
 DEFAULT_PREVIEW_ROWS = 5
 
@@ -121,7 +121,9 @@ DUPLICATE_RESULT_ROWS_SQL = """SELECT date, advertiser_id, product_id, modelo, c
        min(row_index) AS first_row_index
 FROM published_recs GROUP BY date, advertiser_id, product_id, modelo HAVING count(*) >= 2"""
 
-MODEL_AGREEMENT_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
+
+def model_agreement_sql(lists_cte: str) -> str:
+    return f"""WITH {lists_cte},
 sets AS (
   SELECT date, advertiser_id, product_id,
          bool_or(modelo = 'modelo_1') AS in1, bool_or(modelo = 'modelo_2') AS in2
@@ -136,6 +138,10 @@ SELECT date, count(*) AS advertisers, count(*) FILTER (WHERE m1 > 0 AND m2 > 0)
        CASE WHEN sum(m1) > 0 THEN sum(shared) / sum(m1) END AS agreement
 FROM per GROUP BY date"""
 
+
+MODEL_AGREEMENT_SQL = model_agreement_sql(PUBLISHED_LISTS_CTE)
+MODEL_AGREEMENT_FROM_LOGS_SQL = model_agreement_sql(SCORED_LISTS_CTE)
+
 PRODUCT_SHARED_ACROSS_ADVERTISERS_SQL = f"""WITH {PUBLISHED_LISTS_CTE}
 SELECT date, product_id, count(DISTINCT advertiser_id) AS advertisers, count(*) AS rows
 FROM plists GROUP BY date, product_id HAVING count(DISTINCT advertiser_id) >= 2"""

@@ -67,6 +67,28 @@ def view_counts(product_views: DataFrame, active: DataFrame) -> DataFrame:
     return keep_active(counts, active)
 
 
+def ctr_trend(ads_views: DataFrame, active: DataFrame, days: int = 7) -> DataFrame:
+    """Per day, active advertiser and product with counted ad events: clicks,
+    impressions and CTR over the trailing ``days`` calendar days (that day and
+    the ones before it), which smooths the daily CTR of rarely shown products.
+
+    The window runs over one advertiser's product, one row per day with
+    events, so its size is bounded by the number of days.
+    """
+    counts = keep_active(ctr_counts(countable_ads(ads_views)), active)
+    window = (
+        Window.partitionBy("advertiser_id", "product_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    )
+    trailing = counts.select(
+        *KEYS,
+        "clicks",
+        "impressions",
+        F.sum("clicks").over(window).alias("trailing_clicks"),
+        F.sum("impressions").over(window).alias("trailing_impressions"),
+    )
+    return trailing.withColumn("trailing_ctr", ctr("trailing_clicks", "trailing_impressions"))
+
+
 def top_k(scored: DataFrame, score: str, k: int = schemas.DEFAULT_K, ascending: bool = False) -> DataFrame:
     """The k best rows per (date, advertiser_id) by ``score``, with ``rank``.
 
@@ -206,3 +228,15 @@ SELECT date, advertiser_id, product_id, modelo, rank,
 AD_EVENT_COUNTS_SQL = f"""WITH {COUNTED_ADS_CTE}
 SELECT date, advertiser_id, product_id, type, count(*) AS events
 FROM counted_ads GROUP BY date, advertiser_id, product_id, type"""
+
+CTR_TREND_SQL = f"""WITH {CTR_STATS_CTE},
+rolling AS (
+  SELECT date, advertiser_id, product_id, clicks, impressions,
+         CAST(sum(clicks) OVER w AS BIGINT) AS trailing_clicks,
+         CAST(sum(impressions) OVER w AS BIGINT) AS trailing_impressions
+  FROM ctr_counts
+  WINDOW w AS (PARTITION BY advertiser_id, product_id ORDER BY date
+               RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT *, CASE WHEN trailing_impressions > 0 THEN trailing_clicks::DOUBLE / trailing_impressions
+               WHEN trailing_clicks > 0 THEN 'inf'::DOUBLE END AS trailing_ctr
+FROM rolling"""

@@ -214,3 +214,13 @@ LISTS_OF_DAY_SQL = """WITH imported AS (
          row_number() OVER (PARTITION BY date, advertiser_id, modelo ORDER BY row_index) AS rank
   FROM published_recs)
 SELECT * FROM imported WHERE date = (SELECT max(date) FROM imported)"""
+
+
+def list_turnover_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Products entering and leaving each scored list against the previous day's list."""
+    return analytics.list_turnover(scored_lists(spark, root))
+
+
+def model_agreement_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day agreement of the two models scored from the logs."""
+    return audit.model_agreement(scored_lists(spark, root))

@@ -98,3 +98,8 @@ FROM ads_views WHERE advertiser_id IN {_ALLOW}
 UNION ALL
 SELECT 'product_views', date, advertiser_id, product_id, CAST(NULL AS VARCHAR), logged_at
 FROM product_views WHERE advertiser_id IN {_ALLOW}"""
+
+
+def ctr_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Trailing-window CTR per day, active advertiser and product."""
+    return scoring.ctr_trend(read_ads_views(spark, root), active_side(read_advertisers(spark, root)), days)
