@@ -29,10 +29,23 @@ def day_folder(root: str, day: _dt.date | str) -> str:
     return f"{root.rstrip('/')}/date={as_date(day).isoformat()}"
 
 
+def clustered_by_day(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned by day (and advertiser), ready for a by-day write.
+
+    Without it every task of a plan hashed on other keys writes one small file
+    per day; range partitioning gives each task a contiguous run of days, and
+    the advertiser key lets one large day spread over several tasks. Meant for
+    result tables, which are small next to the logs.
+    """
+    keys = ["date", "advertiser_id"] if "advertiser_id" in rows.columns else ["date"]
+    return rows.repartitionByRange(*keys)
+
+
 def replace_days(rows: DataFrame, root: str) -> None:
     """Write rows partitioned by ``date``, replacing only the days they contain."""
     (
-        rows.write.mode("overwrite")
+        clustered_by_day(rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(root)
@@ -46,7 +59,7 @@ def replace_day(rows: DataFrame, root: str, day: _dt.date | str) -> None:
 
 def replace_all(rows: DataFrame, root: str) -> None:
     """Write the whole store afresh, partitioned by ``date``."""
-    rows.write.mode("overwrite").partitionBy("date").parquet(root)
+    clustered_by_day(rows).write.mode("overwrite").partitionBy("date").parquet(root)
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

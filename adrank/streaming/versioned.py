@@ -29,9 +29,10 @@ BATCH = "batch_id"
 
 
 def write_version(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows as version ``batch_id``."""
+    """Write one micro-batch's changed rows as version ``batch_id`` (one file per day)."""
     (
         rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .repartition("date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", BATCH)
