@@ -85,9 +85,12 @@ def ingest_log(log: DataFrame, root: str, with_type: bool) -> None:
 
 
 def read_accepted(spark: SparkSession, root: str, with_type: bool) -> DataFrame:
-    """The typed, day-partitioned rows landed by :func:`ingest_log`."""
+    """The typed, day-partitioned rows landed by :func:`ingest_log` (empty if none)."""
     schema = schemas.TYPED_ADS_VIEWS if with_type else schemas.TYPED_PRODUCT_VIEWS
-    return store.read_store(spark, f"{root}/status={ACCEPTED}", schema)
+    try:
+        return store.read_store(spark, f"{root}/status={ACCEPTED}", schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -21,9 +21,14 @@ from adrank.session import shared_dir
 from adrank.sources.tables import read_logs, read_published_recs
 
 
-def latest_day(lists: DataFrame) -> _dt.date | None:
-    """The latest day that has a list (one small aggregate)."""
-    return lists.agg(F.max("date")).first()[0]
+# Stands in for "the latest day" when there are no lists at all, so that
+# day-parameterized reports return an empty answer instead of failing.
+NO_DAY = _dt.date(1970, 1, 8)
+
+
+def latest_day(lists: DataFrame) -> _dt.date:
+    """The latest day that has a list (one small aggregate), or NO_DAY."""
+    return lists.agg(F.max("date")).first()[0] or NO_DAY
 
 
 def _published(spark: SparkSession, root: str) -> DataFrame:
@@ -48,17 +53,14 @@ def latest_log_day(spark: SparkSession, root: str) -> _dt.date | None:
     days = keep_active(countable_ads(logs.ads_views).select("date", "advertiser_id"), active).unionByName(
         keep_active(countable_views(logs.product_views).select("date", "advertiser_id"), active)
     )
-    return latest_day(days)
+    latest = days.agg(F.max("date")).first()[0]
+    return latest
 
 
-def first_export_row(spark: SparkSession, root: str):
-    """The (advertiser_id, date, modelo) of the export's first row."""
-    return (
-        read_published_recs(spark, root)
-        .orderBy("row_index")
-        .select("advertiser_id", "date", "modelo")
-        .first()
-    )
+def first_export_row(spark: SparkSession, root: str) -> dict:
+    """The advertiser_id, date and modelo of the export's first row (empty text if none)."""
+    first = read_published_recs(spark, root).orderBy("row_index").select("advertiser_id", "date", "modelo").first()
+    return first.asDict() if first is not None else {"advertiser_id": "", "date": "", "modelo": ""}
 
 
 def recommendation_lists(spark: SparkSession, root: str) -> DataFrame:

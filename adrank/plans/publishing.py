@@ -14,7 +14,7 @@ from adrank import schemas
 from adrank.functions.dates import as_date, iso_day
 from adrank.operators import analytics, audit, documents, scoring
 from adrank.operators.prepare import active_side
-from adrank.plans.list_reports import first_export_row, latest_day
+from adrank.plans.list_reports import NO_DAY, first_export_row, latest_day
 from adrank.session import job_folder
 from adrank.sources import store
 from adrank.sources.tables import read_logs, read_published_recs
@@ -93,7 +93,8 @@ def sql_lookup(spark: SparkSession, root: str, sql: str | None = None, args: dic
         sql = DEFAULT_LOOKUP_SQL
         if args is None:
             first = first_export_row(spark, root)
-            args = {"advertiser_id": first["advertiser_id"], "day": as_date(first["date"])}
+            day = as_date(first["date"]) if first["date"] else NO_DAY
+            args = {"advertiser_id": first["advertiser_id"], "day": day}
     return spark.sql(sql, args=args or {})
 
 

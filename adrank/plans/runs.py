@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.functions.dates import as_date
-from adrank.functions.dates import duckdb_log_day
+from adrank.functions.dates import as_date, duckdb_log_day
 from adrank.operators import audit, quality
 from adrank.operators.scoring import CONSOLIDATE_SQL, COUNTED_ADS_CTE, COUNTED_VIEWS_CTE, LISTS_CTE
 from adrank.operators.prepare import active_side
 from adrank.plans import jobs
-from adrank.plans.list_reports import latest_log_day
+from adrank.plans.list_reports import NO_DAY, latest_log_day
 from adrank.session import job_folder
 from adrank.sources import store
 from adrank.sources.tables import Logs, read_logs, read_published_recs
@@ -33,7 +32,7 @@ from adrank.sources.tables import Logs, read_logs, read_published_recs
 def _default_run_date(spark: SparkSession, root: str, run_date) -> _dt.date:
     if run_date is not None:
         return as_date(run_date)
-    return latest_log_day(spark, root) + _dt.timedelta(days=1)
+    return (latest_log_day(spark, root) or NO_DAY) + _dt.timedelta(days=1)
 
 
 def ingest_ads_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -138,7 +137,7 @@ def backfill_range(
 
     The range defaults to the last seven days that end on the latest log day.
     """
-    last = as_date(last_day) if last_day is not None else latest_log_day(spark, root)
+    last = as_date(last_day) if last_day is not None else latest_log_day(spark, root) or NO_DAY
     first = as_date(first_day) if first_day is not None else last - _dt.timedelta(days=6)
     results_root = results_root or job_folder(spark, "recommendations")
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]

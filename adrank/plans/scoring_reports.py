@@ -15,7 +15,7 @@ from adrank.operators import scoring
 from adrank.functions.dates import duckdb_log_day
 from adrank.operators import prepare
 from adrank.operators.prepare import active_side
-from adrank.plans.list_reports import latest_log_day
+from adrank.plans.list_reports import NO_DAY, latest_log_day
 from adrank.sources.tables import read_advertisers, read_ads_views, read_logs, read_product_views
 
 
@@ -60,7 +60,8 @@ def overlap_table(spark: SparkSession, root: str, k: int = schemas.DEFAULT_K) ->
 def previous_day_logs(spark: SparkSession, root: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Both logs cut to the day before ``run_date`` (default: the day after the latest list day)."""
     logs = read_logs(spark, root)
-    run_date = run_date if run_date is not None else latest_log_day(spark, root) + _dt.timedelta(days=1)
+    if run_date is None:
+        run_date = (latest_log_day(spark, root) or NO_DAY) + _dt.timedelta(days=1)
     return prepare.previous_day_logs(logs.ads_views, logs.product_views, run_date)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,9 +66,13 @@ def replace_all(rows: DataFrame, root: str) -> None:
 def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """A store read with a fixed schema; filters on ``date`` prune day folders.
 
-    Partition columns come back in the schema's order (Spark appends them).
+    Partition columns come back in the schema's order (Spark appends them). A
+    store that nothing has been written to yet reads as empty.
     """
-    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    try:
+        return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def append_rows(rows: DataFrame, root: str) -> None:
@@ -109,14 +114,20 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, date_
 
 
 def write_json_lines_by_day(docs: DataFrame, path: str) -> None:
-    """One JSON document per line, one file set per day (``<path>/date=...``)."""
-    docs.select("date", "doc").write.mode("overwrite").partitionBy("date").text(path)
+    """One JSON document per line, one file set per day (``<path>/date=...``).
+
+    The day is partitioned as ``yyyy-MM-dd`` text: the text format takes only
+    string columns, which it also checks when there are no rows.
+    """
+    by_day = docs.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "doc")
+    by_day.write.mode("overwrite").partitionBy("date").text(path)
 
 
 def read_json_lines_by_day(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines written by :func:`write_json_lines_by_day`: (doc, date)."""
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("date", T.DateType())])
-    return spark.read.schema(schema).text(path).withColumnRenamed("value", "doc")
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("date", T.StringType())])
+    docs = spark.read.schema(schema).text(path)
+    return docs.select(F.col("value").alias("doc"), F.col("date").try_cast("date").alias("date"))
 
 
 def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
