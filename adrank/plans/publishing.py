@@ -78,7 +78,9 @@ def publish_to_database(
     props.update(properties or {})
     typed = audit.import_published_results(read_published_recs(spark, root))
     store.write_jdbc(typed, url, table, {**props, "createTableColumnTypes": TEXT_COLUMNS})
-    return store.read_jdbc(spark, url, table, props).select(*schemas.RECOMMENDATIONS.fieldNames())
+    # Read back as parallel range queries on rank (lists hold about k ranks).
+    back = store.read_jdbc(spark, url, table, props, "rank", (1, schemas.DEFAULT_K), 4)
+    return back.select(*schemas.RECOMMENDATIONS.fieldNames())
 
 
 def sql_lookup(spark: SparkSession, root: str, sql: str | None = None, args: dict | None = None) -> DataFrame:

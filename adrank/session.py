@@ -3,8 +3,9 @@
 Jobs that persist intermediate or final tables write under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system such as HDFS
 or an object store), never under a machine-local temporary folder. Only when
-that setting is unset -- a local test session -- does :func:`shared_dir`
-create a folder of its own and register it as the checkpoint folder.
+that setting is unset in a local session (tests, a laptop) does
+:func:`shared_dir` create a folder of its own and register it as the
+checkpoint folder; on a cluster an unset setting is an error.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="adrank-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using %s (suitable for local runs only)", local)
     sc.setCheckpointDir(local)

@@ -135,6 +135,30 @@ def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str]
     rows.write.jdbc(url, table, mode="overwrite", properties=properties)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
-    """A database table; filters on the result are pushed into the SQL sent."""
-    return spark.read.jdbc(url, table, properties=properties)
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A database table; filters on the result are pushed into the SQL sent.
+
+    With a numeric ``partition_column``, its ``bounds`` and ``num_partitions``,
+    the read is split into that many range queries run by separate tasks
+    (the bounds only shape the ranges; no row is left out).
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    lower, upper = bounds
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower,
+        upperBound=upper,
+        numPartitions=num_partitions,
+        properties=properties,
+    )
