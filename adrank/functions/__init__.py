@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from adrank.functions.dates import day_text, iso_day, log_day, raw_day_filter
-from adrank.functions.lists import concat_key, ordered_array, ordered_join, sorted_distinct, split_products
+from adrank.functions.lists import concat_key, ordered_array, ordered_join, split_products
 from adrank.functions.ratios import ctr
 
 __all__ = [
@@ -13,6 +13,5 @@ __all__ = [
     "ordered_array",
     "ordered_join",
     "raw_day_filter",
-    "sorted_distinct",
     "split_products",
 ]

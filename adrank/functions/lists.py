@@ -26,11 +26,6 @@ def ordered_join(value: str, order: str, sep: str = ",") -> Column:
     return F.array_join(ordered_array(value, order), sep)
 
 
-def sorted_distinct(value: str) -> Column:
-    """Aggregate: the distinct values of the group, sorted in code-point order."""
-    return F.array_sort(F.collect_set(F.col(value)))
-
-
 def concat_key(left: str = "advertiser_id", right: str = "product_id") -> Column:
     """Two ids joined with no separator (the advertiser-product key)."""
     return F.concat(F.col(left), F.col(right))

@@ -153,23 +153,6 @@ def both_logs(ads_views: DataFrame, product_views: DataFrame) -> DataFrame:
     return ads.unionByName(views)
 
 
-def stage_day(
-    ads_views: DataFrame, product_views: DataFrame, active: DataFrame, day: _dt.date | str
-) -> DataFrame:
-    """Both logs cut to one data day and to active advertisers.
-
-    Nothing else is removed: rows with a null product or type stay, because
-    staging only narrows the input of the scoring step.
-    """
-    day = as_date(day)
-    ads = keep_active(for_raw_day(ads_views, day), active)
-    views = keep_active(for_raw_day(product_views, day), active)
-    staged = both_logs(ads, views)
-    return staged.select(
-        "log", F.lit(day).alias("date"), "advertiser_id", "product_id", "type", "logged_at"
-    )
-
-
 def previous_day_logs(ads_views: DataFrame, product_views: DataFrame, run_date: _dt.date | str) -> DataFrame:
     """Both raw logs cut to the day before ``run_date`` (all advertisers), with typed day."""
     day = as_date(run_date) - _dt.timedelta(days=1)
