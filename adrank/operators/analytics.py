@@ -173,7 +173,13 @@ def new_products_by_advertiser(lists: DataFrame, modelo: str, day: _dt.date | st
 
 
 def _count_new(fresh: DataFrame, modelo: str) -> DataFrame:
-    counted = fresh.groupBy("advertiser_id").agg(F.countDistinct("product_id").alias("new_products"))
+    # One advertiser's rows of one day and model form one bounded list, so
+    # placing them together lets the distinct count finish without a shuffle.
+    counted = (
+        fresh.repartition("advertiser_id")
+        .groupBy("advertiser_id")
+        .agg(F.countDistinct("product_id").alias("new_products"))
+    )
     return counted.select(F.lit(modelo).alias("modelo"), "advertiser_id", "new_products")
 
 
@@ -205,14 +211,14 @@ def variation_series(lists: DataFrame, modelo: str) -> DataFrame:
 
 def list_sizes(lists: DataFrame) -> DataFrame:
     """Per list: its distinct products and its rows (stored copies included)."""
-    return lists.groupBy("date", "advertiser_id", "modelo").agg(
+    return lists.repartition("date", "advertiser_id").groupBy("date", "advertiser_id", "modelo").agg(
         F.countDistinct("product_id").alias("products"), F.count(F.lit(1)).alias("rows")
     )
 
 
 def next_list_day(lists: DataFrame) -> DataFrame:
     """Per advertiser, model and list day: the next day that has a list (NULL for the last)."""
-    days = lists.select("modelo", "advertiser_id", "date").distinct()
+    days = lists.select("modelo", "advertiser_id", "date").repartition("modelo", "advertiser_id").distinct()
     following = F.lead("date").over(Window.partitionBy("modelo", "advertiser_id").orderBy("date"))
     return days.withColumn("next_date", following)
 

@@ -25,15 +25,19 @@ def advertisers_per_day(lists: DataFrame) -> DataFrame:
 
 
 def product_recommendation_days(lists: DataFrame) -> DataFrame:
-    """Per advertiser, model and product: days recommended, first and last day."""
-    return lists.groupBy("advertiser_id", "modelo", "product_id").agg(
+    """Per advertiser, model and product: days recommended, first and last day.
+
+    One advertiser and model's rows are its lists over the days (bounded by
+    the calendar), so they are placed together once and counted locally.
+    """
+    return lists.repartition("advertiser_id", "modelo").groupBy("advertiser_id", "modelo", "product_id").agg(
         F.countDistinct("date").alias("days"), F.min("date").alias("first_day"), F.max("date").alias("last_day")
     )
 
 
 def advertiser_active_days(lists: DataFrame) -> DataFrame:
     """Per advertiser and model: list days, first and last, and days missed between."""
-    spans = lists.groupBy("advertiser_id", "modelo").agg(
+    spans = lists.repartition("advertiser_id", "modelo").groupBy("advertiser_id", "modelo").agg(
         F.countDistinct("date").alias("days"), F.min("date").alias("first_day"), F.max("date").alias("last_day")
     )
     missed = F.datediff("last_day", "first_day") + 1 - F.col("days")
