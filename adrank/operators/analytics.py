@@ -236,30 +236,33 @@ def variation_ranking(lists: DataFrame, modelo: str) -> DataFrame:
 
 def list_turnover(lists: DataFrame) -> DataFrame:
     """Per list, its size and how many products entered and left since the
-    same advertiser and model's list of the previous calendar day."""
+    same advertiser and model's list of the previous calendar day.
+
+    One pass over each advertiser and model's lists (one shuffle): a window
+    over every product's list days tells whether the product was also listed
+    the day before (else it entered) and the day after (else it left, which
+    counts on the next day). Each row adds to its own day and, through the
+    explode, to the following one.
+    """
     sets = (
         lists.select("date", "advertiser_id", "modelo", "product_id")
         .repartition("advertiser_id", "modelo")
         .distinct()
     )
-    current = sets.select("*", F.lit(1).alias("now"), F.lit(0).alias("before"))
-    shifted = sets.select(
-        F.date_add("date", 1).alias("date"),
-        "advertiser_id",
-        "modelo",
-        "product_id",
-        F.lit(0).alias("now"),
-        F.lit(1).alias("before"),
-    )
-    presence = (
-        current.unionByName(shifted)
-        .groupBy("date", "advertiser_id", "modelo", "product_id")
-        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    days = Window.partitionBy("advertiser_id", "modelo", "product_id").orderBy("date")
+    sets = sets.withColumn("before", F.lag("date").over(days)).withColumn("after", F.lead("date").over(days))
+    before, after = F.col("before"), F.col("after")
+    entered = (before.isNull() | (before != F.date_sub("date", 1))).cast("int")
+    leaves = (after.isNull() | (after != F.date_add("date", 1))).cast("int")
+    contributions = F.array(
+        F.struct(F.col("date").alias("day"), F.lit(1).alias("now"), entered.alias("entered"), F.lit(0).alias("left")),
+        F.struct(F.date_add("date", 1).alias("day"), F.lit(0).alias("now"), F.lit(0).alias("entered"), leaves.alias("left")),
     )
-    turnover = presence.groupBy("date", "advertiser_id", "modelo").agg(
-        F.sum("now").cast("bigint").alias("size"),
-        F.sum(F.col("now") * (1 - F.col("before"))).cast("bigint").alias("entered"),
-        F.sum(F.col("before") * (1 - F.col("now"))).cast("bigint").alias("left_count"),
+    spread = sets.select("advertiser_id", "modelo", F.explode(contributions).alias("c"))
+    turnover = spread.groupBy(F.col("c.day").alias("date"), "advertiser_id", "modelo").agg(
+        F.sum("c.now").cast("bigint").alias("size"),
+        F.sum("c.entered").cast("bigint").alias("entered"),
+        F.sum("c.left").cast("bigint").alias("left_count"),
     )
     return turnover.where(F.col("size") > 0)
 
