@@ -58,6 +58,14 @@ def rejected_log_rows(ads_views: DataFrame, product_views: DataFrame) -> DataFra
     )
 
 
+def quarantine_report(ads_views: DataFrame, product_views: DataFrame) -> DataFrame:
+    """Per log, arrival day (UTC day of ``logged_at``) and reason: rows that
+    cannot be counted, to catch a broken upstream export on the day it lands."""
+    arrival = F.date_from_unix_date(F.floor(logged_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
+    rejected = rejected_log_rows(ads_views, product_views)
+    return rejected.groupBy("log", arrival.alias("arrival_day"), "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: stored type, table rows, non-null and null counts.
 
@@ -299,3 +307,7 @@ SELECT date, advertiser_id,
        count(*) FILTER (WHERE is_ad AND type = 'click') AS clicks,
        count(*) FILTER (WHERE NOT is_ad) AS views
 FROM events WHERE date IS NOT NULL AND advertiser_id IN {_ALLOW} GROUP BY date, advertiser_id"""
+
+QUARANTINE_REPORT_SQL = f"""SELECT log, CAST(DATE '1970-01-01' + CAST(epoch_us(logged_at) // 86400000000 AS INTEGER) AS DATE)
+         AS arrival_day, reason, count(*) AS rows
+FROM ({REJECTED_LOG_ROWS_SQL}) r GROUP BY ALL"""

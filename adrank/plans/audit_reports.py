@@ -89,3 +89,8 @@ def inactive_advertiser_traffic(spark: SparkSession, root: str) -> DataFrame:
 def active_traffic(spark: SparkSession, root: str) -> DataFrame:
     logs = read_logs(spark, root)
     return quality.active_traffic(logs.ads_views, logs.product_views, active_side(logs.advertisers))
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    logs = read_logs(spark, root)
+    return quality.quarantine_report(logs.ads_views, logs.product_views)
