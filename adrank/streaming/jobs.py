@@ -14,7 +14,8 @@ sink is exactly-once:
   appends a day's lists once, when the stream passes that day's run time.
 
 ``availableNow`` runs process everything that has arrived and stop; pass
-``continuous=True`` to keep a job running on a processing-time trigger.
+``continuous=True`` (or a trigger interval such as ``"30 seconds"``) to keep a
+job running on a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -128,13 +129,14 @@ def log_stream(
     return reader.parquet(path)
 
 
-def _start(writer, checkpoint: str, continuous: bool):
+def _start(writer, checkpoint: str, continuous: bool | str):
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime="1 minute") if continuous else writer.trigger(availableNow=True)
-    return writer
+    if not continuous:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=continuous if isinstance(continuous, str) else "1 minute")
 
 
-def _finish(queries, continuous: bool) -> None:
+def _finish(queries, continuous: bool | str) -> None:
     if not continuous:
         for q in queries:
             q.awaitTermination()
@@ -163,7 +165,7 @@ def ingest_logs(
     landed_root: str,
     quarantine_root: str,
     checkpoint_root: str,
-    continuous: bool = False,
+    continuous: bool | str = False,
 ) -> None:
     """Land countable rows of both streams by log and day; quarantine the rest with a reason."""
     rows = _tagged(ads, views)
@@ -196,7 +198,7 @@ def _versioned_update(
     aggregated: DataFrame,
     root: str,
     checkpoint: str,
-    continuous: bool,
+    continuous: bool | str,
     after: Callable[[DataFrame, int], None] | None = None,
     schema: T.StructType | None = None,
     keys: list[str] | None = None,
@@ -232,7 +234,7 @@ def _view_counts(views: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def ctr_counts(
-    ads: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool = False,
+    ads: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool | str = False,
     compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Keep clicks and impressions per day, active advertiser and product up to date."""
@@ -247,7 +249,7 @@ def read_ctr_stats(spark: SparkSession, root: str) -> DataFrame:
     return counts.select(*KEYS, "clicks", "impressions", ctr("clicks", "impressions").alias("ctr"))
 
 
-def view_counts(views: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool = False) -> None:
+def view_counts(views: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool | str = False) -> None:
     """Keep page views per day, active advertiser and product up to date."""
     _versioned_update(_view_counts(views, active), root, checkpoint, continuous, schema=VIEW_COUNTS, keys=KEYS)
 
@@ -257,7 +259,7 @@ def read_view_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_traffic(
-    ads: DataFrame, views: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool = False
+    ads: DataFrame, views: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool | str = False
 ) -> None:
     """Keep impressions, clicks and views per day and active advertiser up to date."""
     rows = keep_active(_tagged(ads, views).withColumn("date", log_day("date")).where(F.col("date").isNotNull()), active)
@@ -280,7 +282,7 @@ def late_rows(
     root: str,
     checkpoint: str,
     hours: int = schemas.DEFAULT_RUN_HOURS,
-    continuous: bool = False,
+    continuous: bool | str = False,
 ) -> None:
     """Count, per log and day, rows that arrive at or after the day's run time."""
     rows = _tagged(ads, views).withColumn("date", log_day("date")).where(F.col("date").isNotNull())
@@ -310,7 +312,7 @@ def top_ctr(
     lists_root: str,
     checkpoint: str,
     k: int = schemas.DEFAULT_K,
-    continuous: bool = False,
+    continuous: bool | str = False,
 ) -> None:
     """Keep each active advertiser's daily top-k by CTR up to date, late events included.
 
@@ -341,7 +343,7 @@ def top_product(
     lists_root: str,
     checkpoint: str,
     k: int = schemas.DEFAULT_K,
-    continuous: bool = False,
+    continuous: bool | str = False,
 ) -> None:
     """Keep each active advertiser's daily top-k most viewed products up to date."""
     spark = views.sparkSession
@@ -377,7 +379,7 @@ def daily_recommendations(
     checkpoint: str,
     hours: int = schemas.DEFAULT_RUN_HOURS,
     k: int = schemas.DEFAULT_K,
-    continuous: bool = False,
+    continuous: bool | str = False,
 ) -> None:
     """Append each day's lists of both models once, when the stream passes the day's run time.
 
