@@ -112,6 +112,6 @@ def test_variation_series(lists):
     assert rows["B"] == ({"2023-04-27": 0}, 0)
 
 
-def test_stats_and_unknown_lookup(spark, lists):
+def test_advertiser_stats(lists):
     stats = analytics.advertiser_stats(lists).first()
     assert list(stats["advertiser_ids"]) == ["A", "B"] and stats["n_advertisers"] == 2
