@@ -82,23 +82,33 @@ def day_of(log: DataFrame) -> Column:
     return log_day("date")
 
 
-def countable_ads(ads_views: DataFrame) -> DataFrame:
-    """Ad events that can be counted, with their day (any type text)."""
-    return ads_views.select(
-        day_of(ads_views).alias("date"), "advertiser_id", "product_id", "type"
-    ).where(
-        F.col("date").isNotNull()
-        & F.col("advertiser_id").isNotNull()
-        & F.col("product_id").isNotNull()
-        & F.col("type").isNotNull()
-    )
+def countable_ads(ads_views: DataFrame, require_day: bool = True) -> DataFrame:
+    """Ad events that can be counted, with their day (any type text).
+
+    With ``require_day=False`` rows without a day are kept (with a NULL day)
+    for a caller that drops them after aggregating (see :func:`with_day`).
+    """
+    rows = ads_views.select(day_of(ads_views).alias("date"), "advertiser_id", "product_id", "type")
+    cond = F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull() & F.col("type").isNotNull()
+    return rows.where(cond & F.col("date").isNotNull() if require_day else cond)
 
 
-def countable_views(product_views: DataFrame) -> DataFrame:
-    """Page views that can be counted, with their day."""
-    return product_views.select(day_of(product_views).alias("date"), "advertiser_id", "product_id").where(
-        F.col("date").isNotNull() & F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
-    )
+def countable_views(product_views: DataFrame, require_day: bool = True) -> DataFrame:
+    """Page views that can be counted, with their day (see :func:`countable_ads`)."""
+    rows = product_views.select(day_of(product_views).alias("date"), "advertiser_id", "product_id")
+    cond = F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
+    return rows.where(cond & F.col("date").isNotNull() if require_day else cond)
+
+
+def with_day(counts: DataFrame, count_column: str) -> DataFrame:
+    """Aggregated counts without the groups of rows that named no day.
+
+    A filter on the day alone would be pushed below the aggregation and would
+    parse every row's day a second time. This predicate also reads an
+    aggregate result (``count_column``, never negative), so Catalyst keeps it
+    above the aggregation and each row's day is parsed once.
+    """
+    return counts.where(F.when(F.col("date").isNull(), F.lit(False)).otherwise(F.col(count_column) >= 0))
 
 
 def for_raw_day(log: DataFrame, day: _dt.date | str) -> DataFrame:

@@ -27,7 +27,7 @@ from adrank import schemas
 from adrank.functions.dates import duckdb_log_day
 from adrank.functions.lists import concat_key
 from adrank.functions.ratios import ctr
-from adrank.operators.prepare import countable_ads, countable_views, keep_active
+from adrank.operators.prepare import countable_ads, countable_views, keep_active, with_day
 
 KEYS = ["date", "advertiser_id", "product_id"]
 LIST_KEYS = ["date", "advertiser_id"]
@@ -43,8 +43,8 @@ def ctr_counts(counted_ads: DataFrame) -> DataFrame:
 
 def ad_event_counts(ads_views: DataFrame, active: DataFrame) -> DataFrame:
     """Counted ad events per day, active advertiser, product and type text."""
-    counted = keep_active(countable_ads(ads_views), active)
-    return counted.groupBy(*KEYS, "type").agg(F.count(F.lit(1)).alias("events"))
+    counted = keep_active(countable_ads(ads_views, require_day=False), active)
+    return with_day(counted.groupBy(*KEYS, "type").agg(F.count(F.lit(1)).alias("events")), "events")
 
 
 def sorted_lists(recommendations: DataFrame) -> DataFrame:
@@ -57,14 +57,14 @@ def ctr_stats(ads_views: DataFrame, active: DataFrame) -> DataFrame:
 
     ``active`` is the allow-list side from :func:`adrank.operators.prepare.active_side`.
     """
-    counts = keep_active(ctr_counts(countable_ads(ads_views)), active)
+    counts = with_day(keep_active(ctr_counts(countable_ads(ads_views, require_day=False)), active), "clicks")
     return counts.select(*KEYS, "clicks", "impressions", ctr("clicks", "impressions").alias("ctr"))
 
 
 def view_counts(product_views: DataFrame, active: DataFrame) -> DataFrame:
     """Per day, active advertiser and product: number of page views."""
-    counts = countable_views(product_views).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
-    return keep_active(counts, active)
+    counts = countable_views(product_views, require_day=False).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
+    return with_day(keep_active(counts, active), "views")
 
 
 def ctr_trend(ads_views: DataFrame, active: DataFrame, days: int = 7) -> DataFrame:
@@ -75,7 +75,7 @@ def ctr_trend(ads_views: DataFrame, active: DataFrame, days: int = 7) -> DataFra
     The window runs over one advertiser's product, one row per day with
     events, so its size is bounded by the number of days.
     """
-    counts = keep_active(ctr_counts(countable_ads(ads_views)), active)
+    counts = with_day(keep_active(ctr_counts(countable_ads(ads_views, require_day=False)), active), "clicks")
     window = (
         Window.partitionBy("advertiser_id", "product_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     )

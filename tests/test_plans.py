@@ -111,3 +111,11 @@ def test_lists_hold_at_most_k_with_ranks_from_one(spark, sf_mid):
         .collect()
     )
     assert all(r["n"] <= 20 and r["top"] == r["n"] == r["d"] for r in ranks)
+
+
+def test_scoring_parses_each_day_once(spark, sf_mid):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        scoring_reports.ctr_stats(spark, sf_mid).explain()
+    # Three shape patterns, each evaluated once: no second parse in a pushed-down filter.
+    assert out.getvalue().count("RLIKE(date") == 3
