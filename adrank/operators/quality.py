@@ -18,7 +18,7 @@ from adrank.functions.dates import (
     logged_micros,
     run_time_micros,
 )
-from adrank.operators.prepare import keep_active, typed_log
+from adrank.operators.prepare import keep_active, typed_log, with_day
 
 # Well-formed advertiser ids: exactly 20 characters from A-Z and 0-9.
 ADVERTISER_ID_PATTERN = r"^[A-Z0-9]{20}\z"
@@ -108,7 +108,7 @@ def _timed_rows(ads_views: DataFrame, product_views: DataFrame, hours: int) -> D
     rows = ads_views.select(F.lit(schemas.ADS_LOG).alias("log"), "date", "logged_at").unionByName(
         product_views.select(F.lit(schemas.VIEWS_LOG).alias("log"), "date", "logged_at")
     )
-    typed = rows.select("log", log_day("date").alias("date"), "logged_at").where(F.col("date").isNotNull())
+    typed = rows.select("log", log_day("date").alias("date"), "logged_at")
     return typed.select(
         "log",
         "date",
@@ -122,15 +122,19 @@ def late_arrivals(
     ads_views: DataFrame, product_views: DataFrame, hours: int = schemas.DEFAULT_RUN_HOURS
 ) -> DataFrame:
     """Per log and day: rows, rows logged at or after the day's run, rows logged before the day."""
-    return _timed_rows(ads_views, product_views, hours).groupBy("log", "date").agg(
+    counts = _timed_rows(ads_views, product_views, hours).groupBy("log", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("late").cast("bigint").alias("late_rows"),
         F.count_if("early").cast("bigint").alias("early_rows"),
     )
+    return with_day(counts, "rows")
 
 
 def late_days(ads_views: DataFrame, product_views: DataFrame, hours: int = schemas.DEFAULT_RUN_HOURS) -> DataFrame:
-    """Days with rows logged at or after their run, with late rows per log."""
+    """Days with rows logged at or after their run, with late rows per log.
+
+    A row without a day has a NULL ``late`` flag, so the filter drops it.
+    """
     late = _timed_rows(ads_views, product_views, hours).where("late")
     return late.groupBy("date").agg(
         F.count_if(F.col("log") == schemas.ADS_LOG).cast("bigint").alias("late_ad_rows"),
@@ -160,15 +164,14 @@ def daily_traffic_summary(ads_views: DataFrame, product_views: DataFrame, active
             "date", "advertiser_id", F.lit(None).cast("string").alias("type"), "product_id", F.lit(False).alias("is_ad")
         )
     )
-    typed = events.withColumn("date", log_day("date")).where(
-        F.col("date").isNotNull() & F.col("advertiser_id").isNotNull()
-    )
+    typed = events.withColumn("date", log_day("date")).where(F.col("advertiser_id").isNotNull())
     traffic = typed.groupBy("date", "advertiser_id").agg(
         F.count_if(F.col("is_ad") & (F.col("type") == schemas.IMPRESSION)).cast("bigint").alias("impressions"),
         F.count_if(F.col("is_ad") & (F.col("type") == schemas.CLICK)).cast("bigint").alias("clicks"),
         F.count_if(~F.col("is_ad")).cast("bigint").alias("views"),
         F.countDistinct("product_id").alias("viewed_products"),
     )
+    traffic = with_day(traffic, "views")
     flags = active_ids.select("advertiser_id", F.lit(True).alias("is_active"))
     flagged = traffic.join(flags, "advertiser_id", "left")
     return flagged.select(
@@ -206,13 +209,13 @@ def active_traffic(ads_views: DataFrame, product_views: DataFrame, active: DataF
     rows = ads_views.select("date", "advertiser_id", "type", F.lit(True).alias("is_ad")).unionByName(
         product_views.select("date", "advertiser_id", F.lit(None).cast("string").alias("type"), F.lit(False).alias("is_ad"))
     )
-    typed = rows.withColumn("date", log_day("date")).where(F.col("date").isNotNull())
+    typed = rows.withColumn("date", log_day("date"))
     counts = typed.groupBy("date", "advertiser_id").agg(
         F.count_if(F.col("is_ad") & (F.col("type") == schemas.IMPRESSION)).cast("bigint").alias("impressions"),
         F.count_if(F.col("is_ad") & (F.col("type") == schemas.CLICK)).cast("bigint").alias("clicks"),
         F.count_if(~F.col("is_ad")).cast("bigint").alias("views"),
     )
-    return keep_active(counts, active)
+    return with_day(keep_active(counts, active), "views")
 
 
 # Reference SQL (DuckDB).
