@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.dates import log_day
-from adrank.operators.prepare import countable_views, keep_active
+from adrank.operators.prepare import countable_views, keep_active, with_day
 from adrank.operators.scoring import ctr_stats
 
 # Relative standard deviation of the HLL++ distinct counts. 0.015 gives
@@ -60,10 +60,12 @@ def approx_top_viewed(
 ) -> DataFrame:
     """Per day and active advertiser: an approximate top-k of viewed products
     with estimated view counts, from one frequent-items sketch per group."""
-    counted = keep_active(countable_views(product_views), active)
+    counted = keep_active(countable_views(product_views, require_day=False), active)
     sketches = counted.groupBy("date", "advertiser_id").agg(
-        F.expr(f"approx_top_k(product_id, {int(k)}, {int(items_tracked)})").alias("top")
+        F.expr(f"approx_top_k(product_id, {int(k)}, {int(items_tracked)})").alias("top"),
+        F.count(F.lit(1)).alias("rows"),
     )
+    sketches = with_day(sketches, "rows")
     return sketches.select("date", "advertiser_id", F.explode("top").alias("t")).select(
         "date", "advertiser_id", F.col("t.item").alias("product_id"), F.col("t.count").alias("est_views")
     )
