@@ -152,7 +152,11 @@ def candidate_families(classes: DataFrame, percent: int) -> DataFrame:
     # Of 64 signature bits, 58 agree on average at a likeness of 0.8, and half of them between strangers.
     alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) <= 24
     near = pairs.join(about, "node").join(first, "first").filter(sizes & alike)
-    return connected(near.select(F.col("node").alias("a"), F.col("first").alias("b"))).toDF("node", "family")
+    # A class has at most one first class per band. All of them are linked to the least, which keeps
+    # the families and leaves few links where many classes share the same buckets.
+    least = near.groupBy("node").agg(F.min("first").alias("b"), F.collect_set("first").alias("firsts"))
+    links = least.select(F.explode(F.array_append("firsts", F.col("node"))).alias("a"), "b")
+    return connected(links).toDF("node", "family")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
