@@ -61,7 +61,8 @@ def pattern_chances(patterns: pd.DataFrame, names: list[str]) -> np.ndarray:
     most 3 to the number of labellers, whatever the size of the corpus.
     """
     v, n = patterns[names].to_numpy(), patterns["n"].to_numpy(float)
-    good = np.where(v.sum(axis=1) > 0, 0.9, 0.1)
+    # The first guess distrusts any document that some labeller calls bad.
+    good = np.where((v == -1).any(axis=1), 0.1, 0.9)
     for _ in range(ROUNDS):
         prior = np.clip((good * n).sum() / n.sum(), 1e-3, 1 - 1e-3)
         logit = np.full(len(n), np.log(prior / (1 - prior)))
