@@ -34,4 +34,4 @@ def concat_key(left: str = "advertiser_id", right: str = "product_id") -> Column
 def split_products(text: Column | str, sep: str = ",") -> Column:
     """A comma-joined product list turned back into an array."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.split(text, sep)
+    return F.split(text, rf"\Q{sep}\E")

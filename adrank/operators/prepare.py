@@ -50,20 +50,13 @@ def active_side(
     return F.broadcast(ids) if allowlist_bytes(ids) <= max_broadcast_bytes else ids
 
 
-# Measured sizes of allow-lists already seen in this process, by plan.
-_MEASURED: dict[int, int] = {}
-
-
 def allowlist_bytes(ids: DataFrame) -> int:
-    """Bytes an allow-list takes as a broadcast hash relation (measured once per plan)."""
-    key = ids.semanticHash()
-    if key not in _MEASURED:
-        measured = ids.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.octet_length("advertiser_id")), F.lit(0)).alias("chars"),
-        ).first()
-        _MEASURED[key] = int(measured["chars"]) + int(measured["n"]) * _ROW_OVERHEAD_BYTES
-    return _MEASURED[key]
+    """Bytes an allow-list takes as a broadcast hash relation, measured anew each time as the list may have grown."""
+    measured = ids.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length("advertiser_id")), F.lit(0)).alias("chars"),
+    ).first()
+    return int(measured["chars"]) + int(measured["n"]) * _ROW_OVERHEAD_BYTES
 
 
 def keep_active(df: DataFrame, active: DataFrame) -> DataFrame:

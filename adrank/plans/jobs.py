@@ -81,7 +81,7 @@ def ingest_log(log: DataFrame, root: str, with_type: bool) -> None:
         F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINE)).alias("status"),
         F.when(accepted, F.col("day")).alias("date"),
     )
-    landed.write.mode("overwrite").partitionBy("status", "date").parquet(root)
+    landed.write.mode("overwrite").options(**store.REPLACE_ALL).partitionBy("status", "date").parquet(root)
 
 
 def read_accepted(spark: SparkSession, root: str, with_type: bool) -> DataFrame:
@@ -89,7 +89,8 @@ def read_accepted(spark: SparkSession, root: str, with_type: bool) -> DataFrame:
     schema = schemas.TYPED_ADS_VIEWS if with_type else schemas.TYPED_PRODUCT_VIEWS
     try:
         return store.read_store(spark, f"{root}/status={ACCEPTED}", schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        store.raise_unless_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -98,7 +99,8 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([f for f in INGEST_SCHEMA.fields if f.name not in ("status", "date")])
     try:
         return spark.read.schema(schema).parquet(f"{root}/status={QUARANTINE}")
-    except AnalysisException:
+    except AnalysisException as error:
+        store.raise_unless_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -241,7 +243,8 @@ def _done_days(spark: SparkSession, results_root: str) -> set[_dt.date]:
     try:
         done = spark.read.schema(schema).parquet(f"{results_root}/{DONE_MARKERS}")
         return {r["date"] for r in done.distinct().collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        store.raise_unless_missing(error)
         return set()
 
 

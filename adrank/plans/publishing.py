@@ -62,7 +62,7 @@ def register_results_table(
     path = path or job_folder(spark, f"table-{table}")
     name = table if "." in table else f"{spark.catalog.currentDatabase()}.{table}"
     typed = audit.import_published_results(read_published_recs(spark, root))
-    typed.write.mode("overwrite").partitionBy("date").option("path", path).saveAsTable(name)
+    typed.write.mode("overwrite").options(**store.REPLACE_ALL).partitionBy("date").option("path", path).saveAsTable(name)
     return spark.table(name).select(*schemas.RECOMMENDATIONS.fieldNames())
 
 

@@ -23,14 +23,20 @@ from adrank.operators.scoring import (
     VIEW_COUNTS_SQL,
 )
 from adrank.session import job_folder
-from adrank.sources.tables import read_advertisers
+from adrank.sources.tables import is_folder, read_advertisers, table_path
 from adrank.streaming import jobs as S
 
 
 def _streams(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
-    ads = S.log_stream(spark, root, schemas.ADS_VIEWS, "ads_views.parquet", max_files_per_trigger)
-    views = S.log_stream(spark, root, schemas.PRODUCT_VIEWS, "product_views.parquet", max_files_per_trigger)
-    return ads, views
+    """Both logs as streams, whether a table is one file or a folder of part files."""
+
+    def stream(name: str, schema):
+        path = table_path(root, name)
+        if is_folder(spark, path):
+            return S.log_stream(spark, path, schema, None, max_files_per_trigger)
+        return S.log_stream(spark, root, schema, f"{name}.parquet", max_files_per_trigger)
+
+    return stream("ads_views", schemas.ADS_VIEWS), stream("product_views", schemas.PRODUCT_VIEWS)
 
 
 def stream_ingest_logs(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:

@@ -26,6 +26,12 @@ from pyspark.sql import types as T
 from adrank.functions.dates import as_date
 
 
+def raise_unless_missing(error: AnalysisException) -> None:
+    """Let a path that holds nothing yet pass; any other analysis error is a fault."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def day_folder(root: str, day: _dt.date | str) -> str:
     return f"{root.rstrip('/')}/date={as_date(day).isoformat()}"
 
@@ -42,6 +48,10 @@ def clustered_by_day(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*keys)
 
 
+#: Replaces every partition, whatever the session's setting is.
+REPLACE_ALL = {"partitionOverwriteMode": "static"}
+
+
 def replace_days(rows: DataFrame, root: str) -> None:
     """Write rows partitioned by ``date``, replacing only the days they contain."""
     (
@@ -59,8 +69,8 @@ def replace_day(rows: DataFrame, root: str, day: _dt.date | str) -> None:
 
 
 def replace_all(rows: DataFrame, root: str) -> None:
-    """Write the whole store afresh, partitioned by ``date``."""
-    clustered_by_day(rows).write.mode("overwrite").partitionBy("date").parquet(root)
+    """Write the whole store afresh, partitioned by ``date``; earlier days don't survive."""
+    clustered_by_day(rows).write.mode("overwrite").options(**REPLACE_ALL).partitionBy("date").parquet(root)
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -71,7 +81,8 @@ def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     """
     try:
         return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -80,12 +91,15 @@ def append_rows(rows: DataFrame, root: str) -> None:
 
 
 # Text is kept exactly: Spark's CSV writer trims surrounding blanks unless told
-# not to, and NULL is written as \N so that it stays apart from an empty text.
+# not to, and NULL is written as a control character, which stays apart from an
+# empty text and from any id. Quoted line breaks are kept.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": "\x01",
+    "escape": '"',
+    "multiLine": "true",
 }
 
 
@@ -108,7 +122,7 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, date_
         if isinstance(field.dataType, T.DateType):
             c = F.try_to_date(c, date_format)
         elif not isinstance(field.dataType, T.StringType):
-            c = c.cast(field.dataType)
+            c = c.try_cast(field.dataType)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
 
@@ -120,7 +134,7 @@ def write_json_lines_by_day(docs: DataFrame, path: str) -> None:
     string columns, which it also checks when there are no rows.
     """
     by_day = docs.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "doc")
-    by_day.write.mode("overwrite").partitionBy("date").text(path)
+    by_day.write.mode("overwrite").options(**REPLACE_ALL).partitionBy("date").text(path)
 
 
 def read_json_lines_by_day(spark: SparkSession, path: str) -> DataFrame:

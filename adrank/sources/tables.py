@@ -18,6 +18,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system is a folder; a path that doesn't exist is an error."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(target).isDirectory()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the four project tables, with its fixed schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))

@@ -469,5 +469,6 @@ def daily_recommendations(
 def read_daily_recommendations(spark: SparkSession, out_root: str) -> DataFrame:
     try:
         return store.read_store(spark, out_root, schemas.RECOMMENDATIONS)
-    except AnalysisException:
+    except AnalysisException as error:
+        store.raise_unless_missing(error)
         return spark.createDataFrame([], schemas.RECOMMENDATIONS)

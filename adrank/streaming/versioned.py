@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adrank.sources import store
+
 BATCH = "batch_id"
 
 
@@ -45,7 +47,8 @@ def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(full).parquet(root).select(*full.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        store.raise_unless_missing(error)
         return spark.createDataFrame([], full)
 
 
@@ -70,7 +73,8 @@ def _read_base(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     full = T.StructType(schema.fields + [T.StructField(CUT, T.LongType())])
     try:
         return spark.read.schema(full).parquet(f"{root}/{BASE}").select(*full.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        store.raise_unless_missing(error)
         return spark.createDataFrame([], full)
 
 
