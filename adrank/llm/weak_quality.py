@@ -87,14 +87,16 @@ def trained(texts: list[str], chances: np.ndarray) -> tuple[np.ndarray, float]:
     for row, text in enumerate(texts):
         data = np.frombuffer(text.encode(), np.uint8)
         x[row] = np.bincount(run_buckets(data), minlength=BUCKETS) / max(1, len(data))
-    scale = 1 / np.maximum(np.sqrt((x * x).mean(axis=0)), 1e-4)
-    weights, constant, moment = np.zeros(BUCKETS), 0.0, np.zeros(BUCKETS)
+    scale = 1 / np.maximum(np.sqrt(np.einsum("ij,ij->j", x, x) / len(texts)), np.float32(1e-4))
+    x *= scale
+    weights, constant, moment = np.zeros(BUCKETS, np.float32), 0.0, np.zeros(BUCKETS, np.float32)
+    chances = chances.astype(np.float32)
     for _ in range(300):
-        error = 1 / (1 + np.exp(-np.clip((x * scale) @ weights + constant, -30, 30))) - chances
-        moment = 0.9 * moment + scale * (error @ x) / len(texts) + 1e-4 * weights
+        error = 1 / (1 + np.exp(-np.clip(x @ weights + np.float32(constant), -30, 30))) - chances
+        moment = 0.9 * moment + (error @ x) / len(texts) + 1e-4 * weights
         weights -= 0.02 * moment
-        constant -= 0.5 * error.mean()
-    return weights * scale, constant
+        constant -= 0.5 * float(error.mean())
+    return (weights * scale).astype(float), constant
 
 
 def scorer(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
