@@ -42,13 +42,14 @@ NAME = r"\p{Lu}[\p{L}'-]+"
 TITLES = "|".join(t.replace(".", r"\.") for t in FEMALE_TITLES + MALE_TITLES)
 #: Kinds of entities in order of precedence.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9A-Za-z])",
     "name": rf"(?<!\p{{L}})(?:{TITLES}) {NAME}(?: {NAME})?",
 }
-ENTITY = "|".join(KINDS.values())
+#: Any entity. None starts inside a word, which spares most places of a text all further tests.
+ENTITY = rf"(?<![0-9A-Za-z])(?:{'|'.join(KINDS.values())})"
 
 
 def draws(seed: Column, n: int) -> Column:
@@ -64,10 +65,9 @@ def luhn(number: Column) -> Column:
     return F.aggregate(F.transform(digits, value), F.lit(0), lambda a, b: a + b) % 10
 
 
-def reformed(value: Column, seed: Column, keep: str | None = None) -> Column:
-    """Each digit and letter of ``value`` replaced by another of its kind; a prefix that matches ``keep`` stays."""
+def reformed(value: Column, stream: Column, keep: str | None = None) -> Column:
+    """Each digit and letter of ``value`` replaced by one of its kind that ``stream`` picks; a prefix that matches ``keep`` stays."""
     lower, upper = F.lit("abcdefghijklmnopqrstuvwxyz"), F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    stream = draws(seed, 64)
     fixed = F.length(F.regexp_extract(value, keep, 0)) if keep else F.lit(0)
 
     def swapped(c: Column, i: Column) -> Column:
@@ -78,17 +78,24 @@ def reformed(value: Column, seed: Column, keep: str | None = None) -> Column:
     return F.array_join(F.transform(F.split(value, ""), swapped), "")
 
 
-def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """What stands for an entity: decided by the key, the entity and the attempt."""
-    seed = F.concat_ws("/", F.lit(key), kind, value, attempt)
-    draw = draws(seed, 16)
+def with_surrogate(entities: DataFrame, attempt: int, key: str) -> DataFrame:
+    """``entities`` (kind, value) plus ``surrogate``, which the key, the entity and the attempt decide."""
+    host = F.substring_index("value", "@", -1)
+    own, shared = F.concat_ws("/", F.lit(key), "kind", "value", F.lit(attempt)), F.concat_ws("/", F.lit(key), host)
+    # Drawn in a step of their own, as each character of a surrogate looks its number up.
+    drawn = entities.select("*", draws(own, 64).alias("_own"), draws(shared, 64).alias("_host"))
+    return drawn.select(*entities.columns, surrogate(F.col("kind"), F.col("value"), F.col("_own"), F.col("_host")).alias("surrogate"))
+
+
+def surrogate(kind: Column, value: Column, draw: Column, host_draw: Column) -> Column:
+    """What stands for an entity, given its own numbers and those of its mail host."""
     at = lambda items, i: F.get(F.array(*map(F.lit, items)), F.get(draw, F.lit(i)) % len(items))
 
     host = F.substring_index(value, "@", -1)
-    domain = F.concat(reformed(F.substring_index(host, ".", 1), F.concat_ws("/", F.lit(key), host)), F.lit(".example.org"))
-    email = F.concat(reformed(F.substring_index(value, "@", 1), seed), F.lit("@"), domain)
+    domain = F.concat(reformed(F.substring_index(host, ".", 1), host_draw), F.lit(".example.org"))
+    email = F.concat(reformed(F.substring_index(value, "@", 1), draw), F.lit("@"), domain)
     ip = F.concat_ws(".", *[(F.get(draw, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
-    number = reformed(value, seed)
+    number = reformed(value, draw)
     wanted = (F.right(number, F.lit(1)).cast("int") + luhn(value) - luhn(number) + 10) % 10
     card = F.concat(F.substring(number, F.lit(1), F.length(number) - 1), wanted.cast("string"))
 
@@ -99,7 +106,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     surname = F.initcap(F.when(cyrillic, F.concat(*[at(SYLLABLES["cyrillic"], i) for i in (1, 2, 3)])).otherwise(F.concat(*[at(SYLLABLES["latin"], i) for i in (1, 2, 3)])))
     two = F.size(F.split(F.substring(value, F.length(title) + 2, F.length(value)), " ")) > 1
     name = F.concat_ws(" ", title, F.when(two, given), surname)
-    phone = reformed(value, seed, r"^\+[0-9]+")
+    phone = reformed(value, draw, r"^\+[0-9]+")
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone).otherwise(name)
 
 
@@ -115,7 +122,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     known = stored(entities.withColumn("kind", kind_of(F.col("value"))), "entities")
     settled, open_, attempt = None, known, 0
     while True:
-        drawn = open_.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.lit(attempt), key))
+        drawn = with_surrogate(open_, attempt, key)
         taken = known.select(F.col("value").alias("surrogate"))
         if settled is not None:
             taken = taken.unionByName(settled.select("surrogate"))
@@ -129,10 +136,18 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
             return settled
 
 
+def may_hold_entity(text: Column) -> Column:
+    """Whether ``text`` has an at sign, a digit or a form of address, as every entity does; quick to see."""
+    found = text.rlike("[@0-9]")
+    for title in FEMALE_TITLES + MALE_TITLES:
+        found = found | text.contains(f"{title} ")
+    return found
+
+
 def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, plus ``n_entities``, the number of places replaced."""
     columns = docs.columns
-    touched = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    touched = F.coalesce(may_hold_entity(F.col("text")) & F.col("text").rlike(ENTITY), F.lit(False))
     untouched = docs.filter(~touched).withColumn("n_entities", F.lit(0))
     found = docs.filter(touched).withColumn("_hits", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     # A text is joined by its digest, as rows may share a doc_id.
