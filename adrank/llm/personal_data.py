@@ -40,6 +40,8 @@ SYLLABLES = {
 
 NAME = r"\p{Lu}[\p{L}'-]+"
 TITLES = "|".join(t.replace(".", r"\.") for t in FEMALE_TITLES + MALE_TITLES)
+ENTITIES_PER_TASK = 4000
+
 #: Kinds of entities in order of precedence.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -83,7 +85,9 @@ def with_surrogate(entities: DataFrame, attempt: int, key: str) -> DataFrame:
     host = F.substring_index("value", "@", -1)
     own, shared = F.concat_ws("/", F.lit(key), "kind", "value", F.lit(attempt)), F.concat_ws("/", F.lit(key), host)
     # Drawn in a step of their own, as each character of a surrogate looks its number up.
-    drawn = entities.select("*", draws(own, 64).alias("_own"), draws(shared, 64).alias("_host"))
+    # A stored table of entities is small for the work it takes, so its files alone would make few tasks.
+    dealt = entities.repartition(entities.count() // ENTITIES_PER_TASK + 1)
+    drawn = dealt.select("*", draws(own, 64).alias("_own"), draws(shared, 64).alias("_host"))
     return drawn.select(*entities.columns, surrogate(F.col("kind"), F.col("value"), F.col("_own"), F.col("_host")).alias("surrogate"))
 
 
