@@ -209,6 +209,65 @@ def variation_series(lists: DataFrame, modelo: str) -> DataFrame:
     return series.select(F.lit(modelo).alias("modelo"), "advertiser_id", "variations", "total_variations")
 
 
+def history_lookup(lists: DataFrame, advertiser_id: str, modelo: str, day: _dt.date | str, days_back: int = DEFAULT_HISTORY_DAYS) -> DataFrame:
+    """One row: the history of one advertiser's lists under one model, an empty map if there are none."""
+    day = as_date(day)
+    own = lists.where((F.col("advertiser_id") == F.lit(advertiser_id)) & (F.col("modelo") == F.lit(modelo)))
+    nothing = F.map_from_entries(F.array().cast("array<struct<k:string,v:array<string>>>"))
+    found = history(own, day, days_back).agg(F.first("results").alias("results"))
+    return found.select(
+        F.lit(advertiser_id).alias("advertiser_id"),
+        F.lit(modelo).alias("modelo"),
+        F.lit(day.isoformat()).alias("date"),
+        F.coalesce("results", nothing).alias("results"),
+    )
+
+
+def new_products_ranking(lists: DataFrame) -> DataFrame:
+    """Per day and model, advertisers by their number of products that no list had the day before, most first.
+
+    The ranking sorts one row per advertiser of a day, however long the lists are.
+    """
+    current = lists.where("product_id IS NOT NULL").select("date", "modelo", "advertiser_id", "product_id").distinct()
+    before = current.select(F.date_add("date", 1).alias("date"), "product_id").distinct()
+    fresh = current.join(before, ["date", "product_id"], "left_anti")
+    counts = fresh.groupBy("date", "modelo", "advertiser_id").agg(F.count("*").alias("new_products"))
+    order = Window.partitionBy("date", "modelo").orderBy(F.desc("new_products"), "advertiser_id")
+    position = F.row_number().over(order).cast("bigint").alias("position")
+    return counts.select("date", "modelo", position, "advertiser_id", "new_products")
+
+
+def whole_lists(lists: DataFrame) -> DataFrame:
+    """One row per list: its products in order, each at its first place."""
+    products = F.array_distinct(ordered_array("product_id", "pos")).alias("products")
+    return lists.where("product_id IS NOT NULL").groupBy("date", "advertiser_id", "modelo").agg(products)
+
+
+def merged_reruns(lists: DataFrame, reruns: DataFrame) -> DataFrame:
+    """The current lists, one row per product: the latest rerun of a list replaces it, an empty one removes it."""
+    keys = ["date", "advertiser_id", "modelo"]
+    original = whole_lists(lists).select(*keys, "products", F.lit(None).cast("timestamp").alias("run_at"), F.lit(None).cast("bigint").alias("rerun_id"))
+    later = reruns.select(iso_day("date").alias("date"), "advertiser_id", "modelo", "products", "run_at", "rerun_id").where("date IS NOT NULL")
+    # Originals have no run time, which orders before any other.
+    latest = F.max_by(F.struct("products", "run_at"), F.struct("run_at", "rerun_id")).alias("list")
+    current = original.unionByName(later).groupBy(*keys).agg(latest)
+    products = F.posexplode(F.array_distinct(F.array_compact("list.products"))).alias("place", "product_id")
+    rows = current.select(*keys, "list.run_at", products)
+    return rows.select("date", "advertiser_id", "product_id", "modelo", (F.col("place") + 1).cast("bigint").alias("rank"), "run_at")
+
+
+def compared_lists(published: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per list on either side: both sizes, the products they share, and whether they are the same in order."""
+    keys = ["date", "advertiser_id", "modelo"]
+    sides = whole_lists(published).withColumn("side", F.lit("published")).unionByName(whole_lists(scored).withColumn("side", F.lit("scored")))
+    of_side = lambda side: F.coalesce(F.first(F.when(F.col("side") == side, F.col("products")), ignorenulls=True), F.array().cast("array<string>"))
+    both = sides.groupBy(*keys).agg(of_side("published").alias("p"), of_side("scored").alias("s"))
+    size = lambda products: F.size(products).cast("bigint")
+    return both.select(
+        *keys, size("p").alias("published"), size("s").alias("scored"), size(F.array_intersect("p", "s")).alias("shared"), (F.col("p") == F.col("s")).alias("identical")
+    )
+
+
 def list_sizes(lists: DataFrame) -> DataFrame:
     """Per list: its distinct products and its rows (stored copies included)."""
     return lists.repartition("date", "advertiser_id").groupBy("date", "advertiser_id", "modelo").agg(
@@ -449,3 +508,38 @@ joined AS (
   FROM plists GROUP BY date, advertiser_id, modelo)
 SELECT date, advertiser_id, modelo, products, string_split(products, ',') AS product_list FROM joined"""
 LIST_TURNOVER_FROM_LOGS_SQL = list_turnover_sql(SCORED_LISTS_CTE)
+
+NEW_PRODUCTS_RANKING_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
+fresh AS (
+  SELECT date, modelo, advertiser_id, count(DISTINCT product_id) AS new_products FROM plists c
+  WHERE NOT EXISTS (SELECT 1 FROM plists b WHERE b.date = c.date - 1 AND b.product_id = c.product_id)
+  GROUP BY ALL)
+SELECT date, modelo, row_number() OVER (PARTITION BY date, modelo ORDER BY new_products DESC, advertiser_id) AS position,
+       advertiser_id, new_products
+FROM fresh WHERE new_products > 0"""
+
+MERGED_RERUNS_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
+latest AS (
+  SELECT CAST(date AS DATE) AS date, advertiser_id, modelo, products, run_at FROM published_reruns
+  QUALIFY row_number() OVER (PARTITION BY date, advertiser_id, modelo ORDER BY run_at DESC, rerun_id DESC) = 1),
+places AS (
+  SELECT date, advertiser_id, modelo, unnest(products) AS product_id, generate_subscripts(products, 1) AS pos, run_at FROM latest
+  UNION ALL
+  SELECT date, advertiser_id, modelo, product_id, pos, NULL FROM plists ANTI JOIN latest USING (date, advertiser_id, modelo)),
+firsts AS (
+  SELECT date, advertiser_id, product_id, modelo, min(pos) AS pos, max(run_at) AS run_at
+  FROM places WHERE product_id IS NOT NULL GROUP BY date, advertiser_id, product_id, modelo)
+SELECT date, advertiser_id, product_id, modelo,
+       row_number() OVER (PARTITION BY date, advertiser_id, modelo ORDER BY pos) AS rank, run_at
+FROM firsts"""
+
+COMPARED_LISTS_SQL = f"""WITH {LISTS_CTE},
+{PUBLISHED_LISTS_CTE},
+firsts AS (
+  SELECT date, advertiser_id, modelo, product_id, min(pos) AS pos FROM plists
+  WHERE modelo IN ('modelo_1', 'modelo_2') AND product_id IS NOT NULL GROUP BY date, advertiser_id, modelo, product_id),
+p AS (SELECT date, advertiser_id, modelo, list(product_id ORDER BY pos) AS old FROM firsts GROUP BY date, advertiser_id, modelo),
+s AS (SELECT date, advertiser_id, modelo, list(product_id ORDER BY rank) AS new FROM lists GROUP BY date, advertiser_id, modelo)
+SELECT date, advertiser_id, modelo, coalesce(len(old), 0) AS published, coalesce(len(new), 0) AS scored,
+       coalesce(len(list_intersect(old, new)), 0) AS shared, coalesce(old = new, false) AS identical
+FROM p FULL JOIN s USING (date, advertiser_id, modelo)"""

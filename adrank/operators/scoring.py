@@ -89,6 +89,25 @@ def ctr_trend(ads_views: DataFrame, active: DataFrame, days: int = 7) -> DataFra
     return trailing.withColumn("trailing_ctr", ctr("trailing_clicks", "trailing_impressions"))
 
 
+def top_trend(ads_views: DataFrame, active: DataFrame, k: int = schemas.DEFAULT_K, days: int = 7) -> DataFrame:
+    """modelo_3: per day and active advertiser with counted ad events, the k products of highest trailing CTR.
+
+    Products of the days before compete too. Each day's counts are dealt to the
+    days whose window covers it, so no window over a product's history is needed.
+    """
+    counts = with_day(keep_active(ctr_counts(countable_ads(ads_views, require_day=False)), active), "clicks")
+    # Asking for the sums here as well, and joining days null-safely, keeps both uses of the counts
+    # equal, so that Spark reads the log once.
+    events = F.sum(F.col("clicks") + F.col("impressions")).alias("events")
+    listed = counts.groupBy(F.col("date").alias("listed_day"), F.col("advertiser_id").alias("listed_id")).agg(events).where("events >= 0")
+    covered = F.explode(F.sequence("date", F.date_add("date", days - 1))).alias("date")
+    dealt = counts.select(covered, "advertiser_id", "product_id", "clicks", "impressions")
+    of_list = F.col("date").eqNullSafe(F.col("listed_day")) & (F.col("advertiser_id") == F.col("listed_id"))
+    trailing = dealt.join(listed, of_list, "left_semi").groupBy(*KEYS).agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"))
+    ranked = top_k(trailing.withColumn("ctr", ctr("clicks", "impressions")), "ctr", k)
+    return ranked.select(*LIST_KEYS, "product_id", F.lit(schemas.TREND_MODEL).alias("modelo"), "rank", "clicks", "impressions", "ctr")
+
+
 def top_k(scored: DataFrame, score: str, k: int = schemas.DEFAULT_K, ascending: bool = False) -> DataFrame:
     """The k best rows per (date, advertiser_id) by ``score``, with ``rank``.
 
@@ -240,3 +259,18 @@ rolling AS (
 SELECT *, CASE WHEN trailing_impressions > 0 THEN trailing_clicks::DOUBLE / trailing_impressions
                WHEN trailing_clicks > 0 THEN 'inf'::DOUBLE END AS trailing_ctr
 FROM rolling"""
+
+CTR_TREND_RANKING_SQL = f"""WITH {CTR_STATS_CTE},
+listed AS (SELECT DISTINCT date, advertiser_id FROM ctr_counts),
+summed AS (
+  SELECT l.date, l.advertiser_id, c.product_id,
+         CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(impressions) AS BIGINT) AS impressions
+  FROM listed l JOIN ctr_counts c ON c.advertiser_id = l.advertiser_id AND c.date BETWEEN l.date - 6 AND l.date
+  GROUP BY ALL),
+scored AS (
+  SELECT *, CASE WHEN impressions > 0 THEN clicks::DOUBLE / impressions WHEN clicks > 0 THEN 'inf'::DOUBLE END AS ctr
+  FROM summed)
+SELECT date, advertiser_id, product_id, 'modelo_3' AS modelo,
+       row_number() OVER (PARTITION BY date, advertiser_id ORDER BY ctr DESC NULLS LAST, product_id) AS rank,
+       clicks, impressions, ctr
+FROM scored QUALIFY rank <= 20"""

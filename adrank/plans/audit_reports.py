@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adrank import schemas
 from adrank.operators import analytics, audit, quality
 from adrank.operators.prepare import active_side
-from adrank.sources.tables import read_logs, read_published_recs, read_table
+from adrank.sources.tables import read_logs, read_published_recs, table_path
 
 
 def _lists(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,8 @@ def rejected_log_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.table_profile({name: read_table(spark, root, name) for name in schemas.TABLES})
+    """Every column as it is stored, so that a changed type or an added column shows."""
+    return quality.table_profile({name: spark.read.parquet(table_path(root, name)) for name in schemas.TABLES})
 
 
 def late_arrivals(spark: SparkSession, root: str, hours: int = schemas.DEFAULT_RUN_HOURS) -> DataFrame:

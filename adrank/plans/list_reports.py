@@ -226,3 +226,28 @@ def list_turnover_from_logs(spark: SparkSession, root: str) -> DataFrame:
 def model_agreement_from_logs(spark: SparkSession, root: str) -> DataFrame:
     """Per-day agreement of the two models scored from the logs."""
     return audit.model_agreement(scored_lists(spark, root))
+
+
+def history_lookup(
+    spark: SparkSession, root: str, advertiser_id: str, modelo: str, day: _dt.date | str | None = None
+) -> DataFrame:
+    """One advertiser's exported lists under one model for the eight days ending on ``day`` (default: today)."""
+    day = as_date(day) if day is not None else _dt.date.today()
+    published = _history_window(read_published_recs(spark, root), day, analytics.DEFAULT_HISTORY_DAYS)
+    return analytics.history_lookup(analytics.published_lists(published), advertiser_id, modelo, day)
+
+
+def first_list_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history that ends on the list of the export's first row."""
+    first = first_export_row(spark, root)
+    return history_lookup(spark, root, first["advertiser_id"], first["modelo"], first["date"] or NO_DAY)
+
+
+def new_products_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.new_products_ranking(_published(spark, root))
+
+
+def compare_with_published(spark: SparkSession, root: str) -> DataFrame:
+    """Each exported list of the two models against the list scored from the logs."""
+    published = _published(spark, root).where(F.col("modelo").isin(*schemas.MODELS))
+    return analytics.compared_lists(published, scored_lists(spark, root))

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.dates import as_date, duckdb_log_day
-from adrank.operators import audit, quality
+from adrank.operators import analytics, audit, quality
 from adrank.operators.scoring import CONSOLIDATE_SQL, COUNTED_ADS_CTE, COUNTED_VIEWS_CTE, LISTS_CTE
 from adrank.operators.prepare import active_side
 from adrank.plans import jobs
 from adrank.plans.list_reports import NO_DAY, latest_log_day
 from adrank.session import job_folder
 from adrank.sources import store
-from adrank.sources.tables import Logs, read_logs, read_published_recs
+from adrank.sources.tables import Logs, read_logs, read_published_recs, read_published_reruns
 
 
 def _default_run_date(spark: SparkSession, root: str, run_date) -> _dt.date:
@@ -83,6 +83,14 @@ def import_published_results(spark: SparkSession, root: str, out: str | None = N
     return store.read_store(spark, out, schemas.RECOMMENDATIONS)
 
 
+def merge_published_reruns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the exported lists brought up to date with later reruns, partitioned by day; return them."""
+    out = out or job_folder(spark, "current-results")
+    merged = analytics.merged_reruns(analytics.published_lists(read_published_recs(spark, root)), read_published_reruns(spark, root))
+    store.replace_all(merged, out)
+    return store.read_store(spark, out, merged.schema)
+
+
 def stage_daily_logs(
     spark: SparkSession, root: str, run_date: _dt.date | str | None = None, staging_root: str | None = None
 ) -> DataFrame:

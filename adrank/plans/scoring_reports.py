@@ -104,3 +104,9 @@ FROM product_views WHERE advertiser_id IN {_ALLOW}"""
 def ctr_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Trailing-window CTR per day, active advertiser and product."""
     return scoring.ctr_trend(read_ads_views(spark, root), active_side(read_advertisers(spark, root)), days)
+
+
+def ctr_trend_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 products of highest trailing seven-day CTR per day and active advertiser."""
+    logs = read_logs(spark, root)
+    return scoring.top_trend(logs.ads_views, active_side(logs.advertisers))

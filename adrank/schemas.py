@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 CTR_MODEL = "modelo_1"
 VIEWS_MODEL = "modelo_2"
 MODELS = (CTR_MODEL, VIEWS_MODEL)
+# Ranks by the click-through rate of the trailing seven days.
+TREND_MODEL = "modelo_3"
 
 # Event types of the ad log that take part in click-through rates.
 CLICK = "click"
@@ -58,6 +60,18 @@ PUBLISHED_RECS = T.StructType(
     ]
 )
 
+# Lists exported again later, each as a whole.
+PUBLISHED_RERUNS = T.StructType(
+    [
+        T.StructField("rerun_id", T.LongType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("advertiser_id", T.StringType()),
+        T.StructField("modelo", T.StringType()),
+        T.StructField("run_at", T.TimestampType()),
+        T.StructField("products", T.ArrayType(T.StringType())),
+    ]
+)
+
 # Stored recommendation lists: one row per day, advertiser, model and product.
 RECOMMENDATIONS = T.StructType(
     [

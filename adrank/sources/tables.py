@@ -46,6 +46,10 @@ def read_published_recs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "published_recs")
 
 
+def read_published_reruns(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.PUBLISHED_RERUNS).parquet(table_path(root, "published_reruns"))
+
+
 @dataclass(frozen=True)
 class Logs:
     """The three scoring inputs: both logs and the allow-list."""

@@ -40,3 +40,10 @@ def test_matches_reference_sql(spark, request, which, report, sql):
     folder = request.getfixturevalue(which)
     rows = assert_matches(report(spark, folder), folder, sql)
     assert rows > 0 or report.__name__ in MAY_BE_EMPTY
+
+
+def test_profile_shows_what_is_stored(spark, tmp_path):
+    for name, columns in {"ads_views": "1 AS date, 'x' AS added", "product_views": "1 AS date", "advertisers": "'a' AS advertiser_id", "published_recs": "1L AS row_index"}.items():
+        spark.sql(f"SELECT {columns}").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {(r.table_name, r.column_name): r.data_type for r in R.table_profile(spark, str(tmp_path)).collect()}
+    assert found["ads_views", "date"] == "int" and found["ads_views", "added"] == "string" and len(found) == 5
