@@ -4,10 +4,11 @@
    large circle make its signature: the first places every shingle on the
    circle, the second, shifted by k places, ranks the places for coordinate k,
    which keeps the least rank. Bands of coordinates become bucket keys.
-2. Texts with equal sets are one class. Every class of a bucket is paired with
-   the bucket's first class, never with all others, and pairs whose sizes or
-   signature bits rule out enough likeness are dropped. Connected pairs form
-   families; two classes that share buckets are in one family.
+2. Texts with equal sets are one class. Each bucket is split into cells by size,
+   so wide that two classes of enough likeness lie in one cell or in neighbours.
+   Every class is linked to the first class of its own cell and of the next,
+   never to all others. Linked classes form families, so two classes of enough
+   likeness that share a bucket are in one family, whatever else it holds.
 3. Only texts of families are read again. Within a family all sets are
    compared exactly, in blocks of a fixed size, so a family of any size is
    spread over tasks. Connected links form the groups of near-duplicates.
@@ -22,6 +23,7 @@ each get the component of their own text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -39,7 +41,7 @@ CIRCLE = 1 << 20
 BLANKS = b" \t\n\x0b\x0c\r"
 BLOCK = 1500
 
-SIGNATURE = "doc_id long, n_shingles long, set_id binary, bits long, bands array<long>"
+SIGNATURE = "doc_id long, n_shingles long, set_id binary, bands array<long>"
 
 
 @cache
@@ -92,21 +94,17 @@ def signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     steps = np.array([pow(0xA0761D6478BD642F, k + 1, 2**64) for k in range(ROWS)], np.uint64)
     salts = mixed(np.arange(BANDS, dtype=np.uint64))
     for batch in batches:
-        counts, ids, bits, keys, lengths = [], [], [], [], []
+        counts, ids, keys, lengths = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), size):
             counts.append(len(shingles))
             ids.append(set_id(shingles))
             lengths.append(BANDS if len(shingles) else 0)
             if len(shingles):
-                ranks = signature(shingles)
-                bits.append(np.packbits((ranks[:64] & 1).astype(bool)).view(np.int64)[0])
-                keys.append(mixed((ranks.astype(np.uint64).reshape(BANDS, ROWS) * steps).sum(axis=1) ^ salts))
-            else:
-                bits.append(0)
+                keys.append(mixed((signature(shingles).astype(np.uint64).reshape(BANDS, ROWS) * steps).sum(axis=1) ^ salts))
         offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
         flat = pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64))
-        columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(bits, pa.int64()), pa.ListArray.from_arrays(offsets, flat)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bits", "bands"])
+        columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.ListArray.from_arrays(offsets, flat)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands"])
 
 
 def sets_of_families(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -142,20 +140,21 @@ def exact_links(table: pa.Table, percent: int) -> pa.Table:
 
 
 def candidate_families(classes: DataFrame, percent: int) -> DataFrame:
-    """(node, family) of classes that share a bucket with a class of similar size and signature."""
-    buckets = classes.select("node", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pairs = buckets.join(shared, "key").filter("node != first").select("node", "first").distinct()
-    about = classes.select("node", "n_shingles", "bits")
-    first = about.toDF("first", "first_shingles", "first_bits")
-    sizes = 100 * F.least("n_shingles", "first_shingles") >= percent * F.greatest("n_shingles", "first_shingles")
-    # Of 64 signature bits, 58 agree on average at a likeness of 0.8, and half of them between strangers.
-    alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("first_bits"))) <= 24
-    near = pairs.join(about, "node").join(first, "first").filter(sizes & alike)
-    # A class has at most one first class per band. All of them are linked to the least, which keeps
-    # the families and leaves few links where many classes share the same buckets.
-    least = near.groupBy("node").agg(F.min("first").alias("b"), F.collect_set("first").alias("firsts"))
-    links = least.select(F.explode(F.array_append("firsts", F.col("node"))).alias("a"), "b")
+    """(node, family) of classes that share a bucket with a class of the same or a neighbouring size cell."""
+    # Slightly wider than the ratio of sizes that a link allows, against rounding.
+    cell = F.floor(F.log("n_shingles") / math.log(100.0001 / percent))
+    buckets = classes.select("node", cell.alias("cell"), F.explode("bands").alias("key"))
+    heads = buckets.groupBy("key", "cell").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    # The first class of a cell stands there for all of it, and in the cell below for links across.
+    below = F.struct((F.col("cell") - 1).alias("cell"), F.lit(0).cast("long").alias("n"))
+    offered = heads.select("key", "first", F.explode(F.array(F.struct("cell", "n"), below)).alias("to"))
+    firsts = offered.groupBy("key", "to.cell").agg(F.collect_list("first").alias("firsts"), F.sum("to.n").alias("n"))
+    shared = firsts.filter("n > 1 OR n = 1 AND size(firsts) > 1").drop("n")
+    # All first classes of a class are linked to the least, which keeps the families and leaves few
+    # links where many classes share the same buckets.
+    near = buckets.join(shared, ["key", "cell"]).groupBy("node").agg(F.flatten(F.collect_set("firsts")).alias("firsts"))
+    ends = F.array_distinct(F.array_append("firsts", F.col("node")))
+    links = near.select(F.explode(ends).alias("a"), F.array_min(ends).alias("b"))
     return connected(links).toDF("node", "family")
 
 
@@ -168,7 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = docs.select("doc_id", "text")
     signed = stored(texts.mapInArrow(partial(signatures, size=shingle_words), SIGNATURE), "shingle-signatures")
     filled = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    one = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("n_shingles", "bits", "bands")])
+    one = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("n_shingles", "bands")])
     classes = stored(one.withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
 
     families = stored(candidate_families(classes, percent), "duplicate-families")

@@ -63,6 +63,14 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert len(kept) == len(set(kept)) and 0 in kept and not {1, 2, 3, 4} & set(kept)
 
 
+def test_unlike_first_class_of_a_bucket_hides_no_pair(spark):
+    # The first class is too large for the others; 400 and 420 lie in one size cell or in two, and so do 80 and 100.
+    rows = [(0, 900, [7]), (1, 400, [7]), (2, 420, [7]), (3, 900, [8]), (4, 80, [8]), (5, 100, [8]), (6, 50, [9])]
+    classes = spark.createDataFrame(rows, "node long, n_shingles long, bands array<long>")
+    family = {r.node: r.family for r in near_duplicates.candidate_families(classes, 80).collect()}
+    assert family == {1: 1, 2: 1, 4: 4, 5: 4}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     roots = {r.node: r.root for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
