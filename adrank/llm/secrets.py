@@ -1,21 +1,24 @@
 """Secrets in texts: known forms, and strings that are too random to be writing.
 
 Known forms are assignments (``token = "..."``), access key ids and long hex
-strings. Other long strings with letters and digits are tested for randomness:
+strings. Other long strings are tested for randomness:
 
 * the alphabet of the encoding they seem to use (hex, base32, base64) must fit
   a chi-squared test of uniformity, a runs test and a test of serial
   correlation;
-* the number of equal pairs of characters must be so low that writing rarely
-  gives it. This chance takes the length into account. Over all candidates of
-  the corpus the Benjamini-Hochberg rule picks the cutoff per length band, so
-  that at most a stated share of the strings reported is ordinary writing.
+* a model of writing (words, names, paths, numbers) must find the string far less
+  likely than even draws from that alphabet do. Writing reaches a ratio r of the
+  two with a chance of at most r. Over all candidates of the corpus the
+  Benjamini-Hochberg rule picks the cutoff per encoding and length band, so that
+  at most a stated share of the strings reported is ordinary writing.
 
 Places are in code points, the end excluded. Null texts hold no secrets.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +44,10 @@ FALSE_DISCOVERIES = 0.01
 #: A random string fails one of the three tests of randomness this rarely.
 RANDOM_LEVEL = 0.001
 
-#: Chance that two, or three, letters of written text are equal (English letter frequencies).
-PAIR_CHANCE, TRIPLE_CHANCE = 0.0655, 0.0054
+#: Letters of writing per thousand, a to z, between English, German, French and Spanish.
+LETTERS = (80, 17, 30, 42, 140, 17, 20, 40, 75, 3, 8, 42, 27, 75, 60, 24, 4, 66, 68, 75, 40, 11, 14, 3, 12, 7)
+#: Chance that a small letter, capital, digit or sign of writing (rows) is followed by each of these.
+FOLLOWERS = ((0.86, 0.04, 0.02, 0.08), (0.15, 0.77, 0.03, 0.05), (0.05, 0.03, 0.72, 0.20), (0.50, 0.15, 0.30, 0.05))
 
 SPAN = "struct<start:int,end:int,value:string>"
 
@@ -78,12 +83,13 @@ def normal_tail(z: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """struct<written, random>: the chance that writing has so few equal pairs, and whether the tests allow randomness."""
+    """The encoding a string seems to use, its log likelihood as writing, and the sums that the tests of randomness need."""
     letters = F.split(value, "")
     n = F.length(value).cast("double")
-    alphabet = F.lit(None).cast("string")
-    for form, symbols in reversed(ALPHABETS.items()):
-        alphabet = F.when(value.rlike(form), symbols).otherwise(alphabet)
+    encoding = F.lit(len(ALPHABETS) - 1)
+    for i, form in reversed([*enumerate(ALPHABETS)][:-1]):
+        encoding = F.when(value.rlike(form), i).otherwise(encoding)
+    alphabet = F.get(F.array(*map(F.lit, ALPHABETS.values())), encoding)
     size = F.length(alphabet)
     ranks = F.transform(letters, lambda c: (F.position(c, alphabet) - 1) / (size - 1) - 0.5)
     squares = F.aggregate(
@@ -91,7 +97,15 @@ def randomness(value: Column) -> Column:
     )
     add = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
     follow = lambda f: F.zip_with(F.slice(ranks, 1, F.size(ranks) - 1), F.slice(ranks, 2, F.size(ranks) - 1), f)
+    # Small letters, capitals, digits and signs as 0 to 3; the chance of each character within its kind.
+    kinds = F.transform(letters, lambda c: F.when(c.rlike("[a-z]"), 0).when(c.rlike("[A-Z]"), 1).when(c.rlike("[0-9]"), 2).otherwise(3))
+    common = F.array(*[F.lit(math.log(share / 1000)) for share in LETTERS])
+    within = F.transform(letters, lambda c: F.when(c.rlike("[A-Za-z]"), F.get(common, F.ascii(F.lower(c)) - 97)).when(c.rlike("[0-9]"), math.log(0.1)).otherwise(math.log(0.25)))
+    chances = F.array(*[F.lit(math.log(chance)) for row in FOLLOWERS for chance in row])
+    changes = F.zip_with(F.slice(kinds, 1, F.size(kinds) - 1), F.slice(kinds, 2, F.size(kinds) - 1), lambda a, b: F.get(chances, 4 * a + b))
     return F.struct(
+        encoding.alias("encoding"),
+        (add(within) + add(changes) + math.log(0.25)).alias("written"),
         n.alias("n"),
         size.alias("size"),
         squares.alias("squares"),
@@ -104,10 +118,8 @@ def randomness(value: Column) -> Column:
 
 
 def verdicts(m: Column) -> tuple[Column, Column]:
-    """From the sums of ``randomness``: the chance under writing, and whether the string may be random."""
-    pairs, equal = m["n"] * (m["n"] - 1) / 2, (m["squares"] - m["n"]) / 2
-    spread = pairs * (PAIR_CHANCE - PAIR_CHANCE**2) + m["n"] * (m["n"] - 1) * (m["n"] - 2) * (TRIPLE_CHANCE - PAIR_CHANCE**2)
-    written = normal_tail((pairs * PAIR_CHANCE - equal) / F.sqrt(spread))
+    """From ``randomness``: the log of the chance that writing looks so random, and whether the string may be random."""
+    written = F.least(m["written"] + m["n"] * F.log(m["size"]), F.lit(0.0))
 
     free = m["size"] - 1
     chi = m["squares"] * m["size"] / m["n"] - m["n"]
@@ -127,21 +139,21 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     kept = docs.columns
     known = F.concat(*[F.transform(f"_{kind}", lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end"))) for k, kind in enumerate(KNOWN)])
     first = with_known(docs).select(*kept, "_long", known.alias("_known"))
-    apart = F.filter("_long", lambda s: s["value"].rlike("[0-9]") & ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    apart = F.filter("_long", lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     measured = first.select(*kept, "_known", F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), randomness(s["value"]).alias("m"))).alias("_measured"))
 
     def tested(s: Column) -> Column:
         written, random = verdicts(s["m"])
         length = s["end"] - s["start"]
-        band = sum((length >= least).cast("int") for least in LENGTH_BANDS)
+        band = s["m"]["encoding"] * len(LENGTH_BANDS) + sum((length >= least).cast("int") for least in LENGTH_BANDS)
         # In steps of a twentieth of a power of e, rounded up.
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), band.alias("band"), F.ceil(20 * F.log(F.greatest(written, F.lit(1e-40)))).alias("step"), random.alias("random"))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), band.alias("band"), F.ceil(20 * F.greatest(written, F.lit(math.log(1e-40)))).alias("step"), random.alias("random"))
 
     return measured.select(*kept, "_known", F.transform("_measured", tested).alias("_tested"))
 
 
 def discovery_steps(scanned: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> Column:
-    """The highest chance, in steps, that counts as a discovery, as an array by length band.
+    """The highest chance, in steps, that counts as a discovery, as an array by encoding and length band.
 
     Chances are counted in at most 1,843 steps per band, whatever the size of
     the corpus, and only one number per band leaves the cluster.
@@ -150,7 +162,7 @@ def discovery_steps(scanned: DataFrame, false_discoveries: float = FALSE_DISCOVE
     ranked = tests.selectExpr("band", "step", "sum(count) OVER (PARTITION BY band ORDER BY step) AS rank", "sum(count) OVER (PARTITION BY band) AS n")
     passed = ranked.filter(F.exp(F.col("step") / 20) <= false_discoveries * F.col("rank") / F.col("n")).groupBy("band").agg(F.max("step").alias("step"))
     highest = {row.band: row.step for row in passed.collect()}
-    return F.array(*[F.lit(highest.get(band + 1)).cast("long") for band in range(len(LENGTH_BANDS))])
+    return F.array(*[F.lit(highest.get(band + 1)).cast("long") for band in range(len(ALPHABETS) * len(LENGTH_BANDS))])
 
 
 def with_secrets(docs: DataFrame) -> DataFrame:

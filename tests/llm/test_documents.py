@@ -117,6 +117,20 @@ def test_secrets_and_masks(docs, empty):
     assert secrets.without_secrets(empty).count() == 0
 
 
+def test_random_strings_stand_out_among_writing(spark):
+    # Invented keys, one of each encoding and length, among many invented paths, names and ids.
+    rng = random.Random(4)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    forms = [("0123456789ABCDEF", 32), (upper + "234567", 32), (upper + upper.lower() + digits + "+/", 20), (upper + upper.lower() + digits + "+/", 40), (upper + upper.lower(), 24)]
+    keys = ["".join(rng.choice(symbols) for _ in range(n)) for symbols, n in forms]
+    words = "user local share python config module storage Report Summary Final holiday picture archive version index MAX RETRY COUNT".split()
+    written = [rng.choice("/-_").join([*rng.choices(words, k=5), str(rng.randint(1, 2030))]) for _ in range(3000)]
+    written += ["".join(w.title() for w in rng.choices(words, k=5)) for _ in range(500)] + ["".join(rng.choices(words, k=5)).upper() for _ in range(500)]
+    rows = spark.createDataFrame([*enumerate([*keys, *written])], "doc_id long, text string")
+    found = secrets.with_secrets(rows).filter("size(secrets) > 0").select("doc_id").collect()
+    assert {r.doc_id for r in found} == set(range(len(keys)))
+
+
 def test_mix_meets_targets_and_repeats_exactly(docs, empty):
     shares = mixing.with_shares(mixing.sized(docs.drop("size")))
     rows = [r.asDict() for r in shares.collect()]
