@@ -1,7 +1,7 @@
 """Order MinHash fingerprints: likeness of texts that sees the order of words.
 
 A text's k-mers are its runs of k words. Repeats of a k-mer count as further
-k-mers, numbered by occurrence. All are ordered by a hash, repeats by number.
+k-mers: each is hashed with its number among its equals. All are ordered by hash.
 Coordinate j of the fingerprint starts at its own point of that order, which
 is a circle, and takes the next two k-mers; they are put back into the order
 of the text and hashed together. Two texts agree in a coordinate if they share
@@ -41,7 +41,18 @@ def with_fingerprint(rows: DataFrame, text: str, fingerprint: str, k: int = WORD
     kmers = F.when(F.size("_words") > 0, F.transform(F.sequence(F.lit(0), last), numbered)).otherwise(F.array().cast("array<bigint>"))
     # Where the coordinates start: marks that are sorted in among the k-mers.
     marks = F.array(*[F.lit(-(1 << 63) + j * ((1 << 64) // COORDINATES) + PLACES) for j in range(COORDINATES)])
-    circle = split.select(*kept, F.sort_array(F.concat(kmers, marks)).alias("_circle"))
+    sorted_ = split.select(*kept, F.sort_array(kmers).alias("_sorted"))
+
+    def apart(x: Column, i: Column) -> Column:
+        """A k-mer that follows its equal, hashed anew with the number of its equals before it; others as they are."""
+        name = x.bitwiseAND(F.lit(~PLACES))
+        step = lambda at, size: at + F.when(F.get("_sorted", at + size - 1) < name, size).otherwise(0)
+        first = F.aggregate(F.array(*[F.lit(1 << b) for b in range(30, -1, -1)]), F.lit(0), step)
+        fresh = F.xxhash64(name, i - first).bitwiseAND(F.lit(~PLACES)).bitwiseOR(x.bitwiseAND(F.lit(PLACES)))
+        return F.when(F.get("_sorted", i - 1) >= name, fresh).otherwise(x)
+
+    numbered_apart = sorted_.select(*kept, F.transform("_sorted", apart).alias("_apart"))
+    circle = numbered_apart.select(*kept, F.sort_array(F.concat("_apart", marks)).alias("_circle"))
     is_mark = lambda x: x.bitwiseAND(F.lit(PLACES)) == PLACES
     parts = circle.select(
         *kept,

@@ -162,6 +162,14 @@ def test_fingerprints_see_edits_and_order(spark, empty):
     assert order_minhash.with_fingerprint(empty, "text", "f").count() == 0
 
 
+def test_fingerprints_see_count_and_order_of_repeats(spark):
+    line, blocks = prose(8, 12) + "\n", [(prose(i, 60) + "\n") * 3 for i in (9, 10, 11)]
+    rows = spark.createDataFrame([(0, line * 3, line * 1000), (1, "".join(blocks), "".join(blocks[::-1]))], "id int, a string, b string")
+    both = order_minhash.with_fingerprint(order_minhash.with_fingerprint(rows, "a", "fa"), "b", "fb")
+    count, order = [r.near for r in both.orderBy("id").select(order_minhash.likeness("fa", "fb").alias("near")).collect()]
+    assert count < 0.1 and 0.1 < order < 0.6
+
+
 def test_surrogates_keep_type_and_identity(spark, empty):
     # Invented people, addresses and numbers.
     rows = [(1, "Frau Anna Beck, ab.12@mail.example.com, 10.0.0.1"), (2, "Frau Anna Beck: +1 (017) 555-7713, 4111111111111111"), (3, None), (4, "nothing here")]
