@@ -9,6 +9,7 @@ digit, names keep gender and script.
 
 Two entities never share a surrogate, and no surrogate equals an entity of the
 corpus: where that happens, the later entity is derived anew until it is free.
+Names and the local parts of addresses grow with each attempt, so they never run out.
 
 Only SQL functions are used. Texts without entities are passed through; those
 with some are joined with their surrogates. Null texts stay null, repeated rows
@@ -88,16 +89,16 @@ def with_surrogate(entities: DataFrame, attempt: int, key: str) -> DataFrame:
     # A stored table of entities is small for the work it takes, so its files alone would make few tasks.
     dealt = entities.repartition(entities.count() // ENTITIES_PER_TASK + 1)
     drawn = dealt.select("*", draws(own, 64).alias("_own"), draws(shared, 64).alias("_host"))
-    return drawn.select(*entities.columns, surrogate(F.col("kind"), F.col("value"), F.col("_own"), F.col("_host")).alias("surrogate"))
+    return drawn.select(*entities.columns, surrogate(F.col("kind"), F.col("value"), F.col("_own"), F.col("_host"), attempt).alias("surrogate"))
 
 
-def surrogate(kind: Column, value: Column, draw: Column, host_draw: Column) -> Column:
+def surrogate(kind: Column, value: Column, draw: Column, host_draw: Column, attempt: int) -> Column:
     """What stands for an entity, given its own numbers and those of its mail host."""
     at = lambda items, i: F.get(F.array(*map(F.lit, items)), F.get(draw, F.lit(i)) % len(items))
 
     host = F.substring_index(value, "@", -1)
     domain = F.concat(reformed(F.substring_index(host, ".", 1), host_draw), F.lit(".example.org"))
-    email = F.concat(reformed(F.substring_index(value, "@", 1), draw), F.lit("@"), domain)
+    email = F.concat(reformed(F.concat(F.substring_index(value, "@", 1), F.lit("x" * attempt)), draw), F.lit("@"), domain)
     ip = F.concat_ws(".", *[(F.get(draw, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
     number = reformed(value, draw)
     wanted = (F.right(number, F.lit(1)).cast("int") + luhn(value) - luhn(number) + 10) % 10
@@ -107,7 +108,8 @@ def surrogate(kind: Column, value: Column, draw: Column, host_draw: Column) -> C
     cyrillic, female = value.rlike(r" \p{IsCyrillic}"), title.isin(*FEMALE_TITLES)
     given = F.when(cyrillic & female, at(GIVEN_NAMES["cyrillic", "f"], 0)).when(cyrillic, at(GIVEN_NAMES["cyrillic", "m"], 0))
     given = given.when(female, at(GIVEN_NAMES["latin", "f"], 0)).otherwise(at(GIVEN_NAMES["latin", "m"], 0))
-    surname = F.initcap(F.when(cyrillic, F.concat(*[at(SYLLABLES["cyrillic"], i) for i in (1, 2, 3)])).otherwise(F.concat(*[at(SYLLABLES["latin"], i) for i in (1, 2, 3)])))
+    spoken = lambda script: F.concat(*[at(SYLLABLES[script], i % 64) for i in range(1, 4 + attempt)])
+    surname = F.initcap(F.when(cyrillic, spoken("cyrillic")).otherwise(spoken("latin")))
     two = F.size(F.split(F.substring(value, F.length(title) + 2, F.length(value)), " ")) > 1
     name = F.concat_ws(" ", title, F.when(two, given), surname)
     phone = reformed(value, draw, r"^\+[0-9]+")

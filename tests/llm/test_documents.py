@@ -183,6 +183,13 @@ def test_surrogates_keep_type_and_identity(spark, empty):
     assert personal_data.pseudonymized(empty, "key").count() == 0
 
 
+def test_surrogate_names_never_run_out(spark, monkeypatch):
+    # Eight surnames of three syllables for twelve invented people.
+    monkeypatch.setitem(personal_data.SYLLABLES, "latin", ("bar", "cor"))
+    people = spark.createDataFrame([(f"Mr. {a}{b}",) for a in "ABCD" for b in ("eck", "olm", "und")], "text string")
+    assert personal_data.pseudonymized(people, "key").select("text").distinct().count() == 12
+
+
 def test_learned_quality_on_held_out_rows(spark, empty):
     good = [(i, prose(i, 150)) for i in range(120)]
     bad = [(1000 + i, " ".join(w + "$$$ ###" for w in prose(i, 100).split())) for i in range(60)]
