@@ -7,6 +7,11 @@ to the same person or account. Surrogates keep the type and format: digits
 stay digits, punctuation stays, card numbers keep the outcome of their check
 digit, names keep gender and script.
 
+Given names and surnames are entities of their own, so "Mr. John Smith" and "Mr.
+Smith" keep a surname in common. In a text with such a name, its parts are also
+replaced where they stand without a form of address. Of two words after a form
+of address, the first is taken for the given name.
+
 Two entities never share a surrogate, and no surrogate equals an entity of the
 corpus: where that happens, the later entity is derived anew until it is free.
 Names and the local parts of addresses grow with each attempt, so they never run out.
@@ -39,8 +44,12 @@ SYLLABLES = {
     "cyrillic": ("бар", "вел", "гор", "дан", "зор", "кор", "лан", "мар", "нор", "пар", "ран", "сол", "тар", "фел", "хол", "чер"),
 }
 
-NAME = r"\p{Lu}[\p{L}'-]+"
+#: A capitalised word, without the s of a genitive.
+NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
 TITLES = "|".join(t.replace(".", r"\.") for t in FEMALE_TITLES + MALE_TITLES)
+MENTION = rf"(?<![\p{{L}}\p{{N}}]){NAME}"
+#: Kinds of the parts of names, which are written as kind/part.
+GIVEN_F, GIVEN_M, SURNAME = "given_f", "given_m", "surname"
 ENTITIES_PER_TASK = 4000
 
 #: Kinds of entities in order of precedence.
@@ -104,32 +113,55 @@ def surrogate(kind: Column, value: Column, draw: Column, host_draw: Column, atte
     wanted = (F.right(number, F.lit(1)).cast("int") + luhn(value) - luhn(number) + 10) % 10
     card = F.concat(F.substring(number, F.lit(1), F.length(number) - 1), wanted.cast("string"))
 
-    title = F.regexp_extract(value, f"^(?:{TITLES})", 0)
-    cyrillic, female = value.rlike(r" \p{IsCyrillic}"), title.isin(*FEMALE_TITLES)
-    given = F.when(cyrillic & female, at(GIVEN_NAMES["cyrillic", "f"], 0)).when(cyrillic, at(GIVEN_NAMES["cyrillic", "m"], 0))
-    given = given.when(female, at(GIVEN_NAMES["latin", "f"], 0)).otherwise(at(GIVEN_NAMES["latin", "m"], 0))
-    spoken = lambda script: F.concat(*[at(SYLLABLES[script], i % 64) for i in range(1, 4 + attempt)])
-    surname = F.initcap(F.when(cyrillic, spoken("cyrillic")).otherwise(spoken("latin")))
-    two = F.size(F.split(F.substring(value, F.length(title) + 2, F.length(value)), " ")) > 1
-    name = F.concat_ws(" ", title, F.when(two, given), surname)
+    cyrillic = value.rlike(r"/\p{IsCyrillic}")
+    by_script = lambda made: F.when(cyrillic, made("cyrillic")).otherwise(made("latin"))
+    given = lambda gender: by_script(lambda script: F.concat_ws("-", *[at(GIVEN_NAMES[script, gender], i % 64) for i in range(1 + attempt)]))
+    surname = F.initcap(by_script(lambda script: F.concat(*[at(SYLLABLES[script], i % 64) for i in range(3 + attempt)])))
+    name = F.when(kind == GIVEN_F, given("f")).when(kind == GIVEN_M, given("m")).otherwise(surname)
     phone = reformed(value, draw, r"^\+[0-9]+")
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone).otherwise(name)
 
 
 def kind_of(value: Column) -> Column:
-    kind = F.lit("name")
+    kind = F.substring_index(value, "/", 1)
     for name, pattern in reversed([*KINDS.items()][:-1]):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
+def name_parts(hit: Column) -> tuple[Column, Column, Column]:
+    """Form of address, given name and surname of a name, the last two as kind/part; nulls for other entities."""
+    title = F.regexp_extract(hit, f"^({TITLES}) ", 1)
+    words = F.split(F.substring(hit, F.length(title) + 2, F.length(hit)), " ")
+    given = F.concat(F.when(title.isin(*FEMALE_TITLES), f"{GIVEN_F}/").otherwise(f"{GIVEN_M}/"), F.get(words, F.lit(0)))
+    named = title != ""
+    return F.when(named, title), F.when(named & (F.size(words) > 1), given), F.when(named, F.concat(F.lit(f"{SURNAME}/"), F.element_at(words, -1)))
+
+
+def entities_of(hit: Column) -> Column:
+    """The entities a place holds: the parts of a name, or the place itself."""
+    title, given, surname = name_parts(hit)
+    return F.when(title.isNull(), F.array(hit)).otherwise(F.array_compact(F.array(given, surname)))
+
+
+def surrogate_of(hit: Column, known: Column) -> Column:
+    """What replaces a place, given the surrogates of its text's entities."""
+    title, given, surname = name_parts(hit)
+    return F.when(title.isNull(), known[hit]).otherwise(F.concat_ws(" ", title, F.when(given.isNotNull(), known[given]), known[surname]))
+
+
+def mention_of(word: Column, known: Column) -> Column:
+    """What replaces a word that is part of a name of its text; null for other words."""
+    return F.coalesce(*[known[F.concat(F.lit(f"{kind}/"), word)] for kind in (SURNAME, GIVEN_F, GIVEN_M)])
+
+
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(value, surrogate) of distinct entities (value): one each, apart from each other and from all entities."""
     known = stored(entities.withColumn("kind", kind_of(F.col("value"))), "entities")
     settled, open_, attempt = None, known, 0
     while True:
         drawn = with_surrogate(open_, attempt, key)
-        taken = known.select(F.col("value").alias("surrogate"))
+        taken = known.select(F.regexp_replace("value", f"^(?:{GIVEN_F}|{GIVEN_M}|{SURNAME})/", "").alias("surrogate"))
         if settled is not None:
             taken = taken.unionByName(settled.select("surrogate"))
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy("value")) == 1
@@ -157,12 +189,20 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     untouched = docs.filter(~touched).withColumn("n_entities", F.lit(0))
     found = docs.filter(touched).withColumn("_hits", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     # A text is joined by its digest, as rows may share a doc_id.
-    hits = stored(found.select(F.sha2("text", 256).alias("_of"), F.explode(F.array_distinct("_hits")).alias("value")).distinct(), "entity-places")
+    hits = stored(found.select(F.sha2("text", 256).alias("_of"), F.explode(F.array_distinct(F.flatten(F.transform("_hits", entities_of)))).alias("value")).distinct(), "entity-places")
     chosen = surrogates(hits.select("value").distinct(), key)
     maps = hits.join(chosen, "value").groupBy("_of").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_map"))
     joined = found.withColumn("_of", F.sha2("text", 256)).join(maps, "_of")
-    parts = F.zip_with(F.split("text", ENTITY, -1), "_hits", lambda gap, hit: F.concat(gap, F.coalesce(F.element_at("_map", hit), F.lit(""))))
-    replaced = joined.withColumn("_new", F.array_join(parts, "")).withColumn("n_entities", F.size("_hits"))
+    known = F.col("_map")
+    named = F.exists(F.map_keys(known), lambda value: value.startswith(f"{SURNAME}/"))
+    words = lambda gap: F.regexp_extract_all(gap, F.lit(MENTION), F.lit(0))
+    swapped = lambda gap: F.array_join(F.zip_with(F.split(gap, MENTION, -1), words(gap), lambda rest, word: F.concat(rest, F.coalesce(mention_of(word, known), word, F.lit("")))), "")
+    mentions = lambda gap: F.size(F.filter(words(gap), lambda word: mention_of(word, known).isNotNull()))
+    gaps = joined.withColumn("_gaps", F.split("text", ENTITY, -1)).withColumn("_named", named)
+    count = F.when(F.col("_named"), F.aggregate("_gaps", F.lit(0), lambda n, gap: n + mentions(gap))).otherwise(0)
+    apart = F.when(F.col("_named"), F.transform("_gaps", swapped)).otherwise(F.col("_gaps"))
+    parts = F.zip_with(apart, "_hits", lambda gap, hit: F.concat(gap, F.coalesce(surrogate_of(hit, known), F.lit(""))))
+    replaced = gaps.withColumn("_new", F.array_join(parts, "")).withColumn("n_entities", F.size("_hits") + count)
     return untouched.unionByName(replaced.select(*[F.col("_new" if c == "text" else c).alias(c) for c in columns], "n_entities"))
 
 

@@ -183,6 +183,15 @@ def test_surrogates_keep_type_and_identity(spark, empty):
     assert personal_data.pseudonymized(empty, "key").count() == 0
 
 
+def test_parts_of_a_name_keep_their_surrogates(spark):
+    # Invented people.
+    text = "Mr. John Smith met Mrs. Smith. John Smith's car, Smith said, is O'x@mail.example.com; Smithers left."
+    row = personal_data.pseudonymized(spark.createDataFrame([(text,)], "text string"), "key").first()
+    found = re.fullmatch(r"Mr\. (\w+) (\w+) met Mrs\. (\w+)\. (\w+) (\w+)'s car, (\w+) said, is O'\w@\w+\.example\.org; Smithers left\.", row.text)
+    given, surname, wife, given_again, *surnames = found.groups()
+    assert given == given_again != "John" and {surname, wife, *surnames} == {surname} != {"Smith"} and row.n_entities == 6
+
+
 def test_surrogate_names_never_run_out(spark, monkeypatch):
     # Eight surnames of three syllables for twelve invented people.
     monkeypatch.setitem(personal_data.SYLLABLES, "latin", ("bar", "cor"))
