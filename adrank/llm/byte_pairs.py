@@ -31,14 +31,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.llm.tables import read
-from adrank.llm.word_hashes import byte_numbers, run_hashes, text_pieces
+from adrank.llm.word_hashes import PART_BYTES, byte_numbers, run_hashes, text_pieces
 
 #: How texts are split before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Pieces of text, of about four megabytes each, that share a word list.
-BLOCK_PIECES = 4
+#: Pieces of text, of about a megabyte each, that share a word list.
+BLOCK_PIECES = 8
+#: Bytes around a part that decide where words start in it.
+CONTEXT_BYTES = 64
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
@@ -52,7 +54,25 @@ def kinds() -> np.ndarray:
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """First bytes of the matches of PATTERN in texts that lie end to end."""
+    """First bytes of the matches of PATTERN in texts that lie end to end.
+
+    Where a match starts depends on a few characters around it, so long data are
+    read part by part with some context.
+    """
+    found = [np.zeros(0, np.int64)]
+    for a in range(0, len(data), PART_BYTES):
+        low, high = max(a - CONTEXT_BYTES, 0), min(a + PART_BYTES + CONTEXT_BYTES, len(data))
+        while low < high and data[low] & 0xC0 == 0x80:
+            low += 1
+        while high < len(data) and data[high] & 0xC0 == 0x80:
+            high += 1
+        first, last = np.searchsorted(offsets, low), np.searchsorted(offsets, high, "right")
+        starts = part_starts(data[low:high], offsets[first:last] - low) + low
+        found.append(starts[np.searchsorted(starts, a) : np.searchsorted(starts, a + PART_BYTES)])
+    return np.concatenate(found)
+
+
+def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     at = np.flatnonzero((data & 0xC0) != 0x80)
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     kind = np.append(kinds()[points], SPACE)
@@ -119,11 +139,12 @@ def word_lists(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.Re
             piece = np.searchsorted(ends, first, "right")
             words = [b""] * len(first)
             for p, (data, starts, _) in enumerate(pieces):
-                raw, bounds = data.tobytes(), np.append(starts, len(data)).tolist()
-                begin = int(ends[p] - len(starts))
-                for i in np.flatnonzero(piece == p).tolist():
-                    k = int(first[i]) - begin
-                    words[i] = raw[bounds[k] : bounds[k + 1]]
+                own = np.flatnonzero(piece == p)
+                k = first[own] - (ends[p] - len(starts))
+                stops = np.where(k + 1 < len(starts), starts[np.minimum(k + 1, len(starts) - 1)], len(data))
+                raw = memoryview(data)
+                for i, start, stop in zip(own.tolist(), starts[k].tolist(), stops.tolist()):
+                    words[i] = raw[start:stop].tobytes()
             cuts = np.searchsorted((distinct >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32), np.arange(owners + 1))
             lists = [words[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
             sizes = [packed(np.array([len(w) for w in ws])) for ws in lists]

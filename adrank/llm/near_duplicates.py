@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm.components import connected
 from adrank.llm.tables import DOCUMENT_COLUMNS, read, sent_if_small, stored
-from adrank.llm.word_hashes import byte_numbers, mixed, run_hashes, text_pieces
+from adrank.llm.word_hashes import PART_BYTES, byte_numbers, mixed, run_hashes, text_pieces
 
 BANDS, ROWS = 32, 5
 CIRCLE = 1 << 20
@@ -60,15 +60,20 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     table = byte_numbers(BLANKS, fold_case=True)
     blank = np.zeros(256, bool)
     blank[list(BLANKS)] = True
+    steps = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 2**64)) for k in range(size)]
     for _, data, offsets in text_pieces(texts):
-        word = np.concatenate([[False], ~blank[data]])
-        new = word[1:] & ~word[:-1]
+        new = ~blank[data]
         first = offsets[:-1][offsets[:-1] < offsets[1:]]
-        new[first] = word[1:][first]
+        words_first = first[new[first]]
+        new[1:] &= blank[data[:-1]]
+        new[words_first] = True
         starts = np.flatnonzero(new)
         words, at = run_hashes(data, starts, table), np.searchsorted(starts, offsets)
-        steps = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 2**64)) for k in range(size)]
-        rolled = mixed(sum(words[k : len(words) - size + 1 + k] * steps[k] for k in range(size))) if len(words) >= size else words
+        del new, starts
+        rolled = np.empty(max(len(words) - size + 1, 0), np.uint64)
+        for a in range(0, len(rolled), PART_BYTES):
+            b = min(a + PART_BYTES, len(rolled))
+            rolled[a:b] = mixed(sum(words[a + k : b + k] * steps[k] for k in range(size)))
         for a, b in zip(at[:-1], at[1:]):
             if b - a >= size:
                 yield np.unique(rolled[a : b - size + 1])
@@ -81,13 +86,15 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least rank of any shingle for each coordinate."""
     place, runs = permutations()
-    spots = place[(shingles >> np.uint64(44)).astype(np.int64)]
-    return np.min([runs[spots[i : i + 4096]].min(axis=0) for i in range(0, len(spots), 4096)], axis=0)
+    spots = (place[(shingles[i : i + 4096] >> np.uint64(44)).astype(np.int64)] for i in range(0, len(shingles), 4096))
+    return np.min([runs[some].min(axis=0) for some in spots], axis=0)
 
 
 def set_id(shingles: np.ndarray) -> bytes:
     """128 bits that name a set."""
-    return np.array([mixed(shingles ^ np.uint64(salt)).sum(dtype=np.uint64) for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]).tobytes()
+    parts = [shingles[i : i + PART_BYTES] for i in range(0, len(shingles), PART_BYTES)]
+    sums = [[mixed(part ^ np.uint64(salt)).sum(dtype=np.uint64) for part in parts] for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
+    return np.array(sums, np.uint64).reshape(2, -1).sum(axis=1, dtype=np.uint64).tobytes()
 
 
 def signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

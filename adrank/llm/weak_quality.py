@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm.quality_rules import BLANK_RUN, SYMBOLS
 from adrank.llm.tables import read
-from adrank.llm.word_hashes import mixed, text_pieces
+from adrank.llm.word_hashes import PART_BYTES, PIECE_BYTES, mixed, text_pieces
 
 #: Documents that train the scorer, at most.
 SAMPLE = 6000
@@ -74,26 +74,59 @@ def pattern_chances(patterns: pd.DataFrame, names: list[str]) -> np.ndarray:
     return good
 
 
-def run_buckets(data: np.ndarray) -> np.ndarray:
-    """The hash bucket of each run of RUN bytes."""
-    wide = np.concatenate([data, np.zeros(RUN - 1, np.uint8)]).astype(np.uint64)
-    joined = sum(wide[k : len(data) + k] << np.uint64(8 * k) for k in range(RUN))
+def run_buckets(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash bucket of the run of RUN bytes at each place of texts that lie end to end.
+
+    Runs at the end of a text are filled up with zeros, whatever text comes next.
+    """
+    joined = data.astype(np.uint64)
+    for k in range(1, RUN):
+        later = np.zeros(len(data), np.uint64)
+        later[:-k] = data[k:]
+        last = (ends[:, None] - np.arange(1, k + 1)).ravel()
+        later[last[last >= 0]] = 0
+        joined |= later << np.uint64(8 * k)
     return (mixed(joined) >> np.uint64(64 - 12)).astype(np.int64)
 
 
-def trained(texts: list[str], chances: np.ndarray) -> tuple[np.ndarray, float]:
+def parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(text, buckets of its runs) of texts that lie end to end; a very long text comes in several parts."""
+    for text, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+        for a in range(start, end, PART_BYTES):
+            b = min(a + PART_BYTES, end)
+            ahead = data[a : min(b + RUN - 1, end)]
+            yield text, run_buckets(ahead, np.array([len(ahead)]))[: b - a]
+
+
+def run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each bucket occurs in each text, and the text's length: a few kilobytes, however long the text."""
+    for batch in batches:
+        rows = []
+        for _, data, offsets in text_pieces(batch.column("text")):
+            counts = np.zeros((len(offsets) - 1, BUCKETS), np.int64)
+            for text, buckets in parts(data, offsets):
+                counts[text] += np.bincount(buckets, minlength=BUCKETS)
+            for row in counts:
+                used = np.flatnonzero(row)
+                rows.append((used.astype("<u2").tobytes(), row[used].astype("<f4").tobytes()))
+        others = batch.drop_columns(["text"])
+        buckets, often = (pa.array([row[k] for row in rows], pa.binary()) for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([*others.columns, buckets, often], [*others.schema.names, "buckets", "often"])
+
+
+def trained(buckets: list[bytes], often: list[bytes], chances: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights per bucket and a constant, by gradient descent on the log loss."""
-    x = np.zeros((len(texts), BUCKETS), np.float32)
-    for row, text in enumerate(texts):
-        data = np.frombuffer(text.encode(), np.uint8)
-        x[row] = np.bincount(run_buckets(data), minlength=BUCKETS) / max(1, len(data))
-    scale = 1 / np.maximum(np.sqrt(np.einsum("ij,ij->j", x, x) / len(texts)), np.float32(1e-4))
+    x = np.zeros((len(buckets), BUCKETS), np.float32)
+    for row, (used, counts) in enumerate(zip(buckets, often)):
+        counts = np.frombuffer(counts, "<f4")
+        x[row, np.frombuffer(used, "<u2")] = counts / max(1, counts.sum())
+    scale = 1 / np.maximum(np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)), np.float32(1e-4))
     x *= scale
     weights, constant, moment = np.zeros(BUCKETS, np.float32), 0.0, np.zeros(BUCKETS, np.float32)
     chances = chances.astype(np.float32)
     for _ in range(300):
         error = 1 / (1 + np.exp(-np.clip(x @ weights + np.float32(constant), -30, 30))) - chances
-        moment = 0.9 * moment + (error @ x) / len(texts) + 1e-4 * weights
+        moment = 0.9 * moment + (error @ x) / len(x) + 1e-4 * weights
         weights -= 0.02 * moment
         constant -= 0.5 * float(error.mean())
     return (weights * scale).astype(float), constant
@@ -109,12 +142,15 @@ def scorer(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     chance = dict(zip(map(tuple, patterns[names].to_numpy().tolist()), pattern_chances(patterns, names)))
     total = int(patterns["n"].sum())
     # A hash picks the rows. Equal rows are picked together, so a limit keeps the bound.
-    share = F.lit(min(1.0, 0.9 * sample / total))
-    picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30)
-    rows = docs.filter(picked).select(F.coalesce("text", F.lit("")).alias("text"), *[v.alias(k) for k, v in votes().items()]).limit(sample).toPandas()
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    picked = docs.filter(turn < F.lit(min(1.0, 0.9 * sample / total)) * (1 << 30))
+    voted = picked.select(F.coalesce("text", F.lit("")).alias("text"), turn.alias("turn"), *[v.alias(k) for k, v in votes().items()])
+    counted = voted.mapInArrow(run_counts, ", ".join(["turn long", *[f"{name} int" for name in names], "buckets binary, often binary"]))
+    rows = counted.orderBy("turn", "buckets", "often").limit(sample).toPandas()
     if rows.empty:
         return np.zeros(BUCKETS), 0.0
-    return trained(rows["text"].tolist(), np.array([chance.get(tuple(r), 0.5) for r in rows[names].to_numpy().tolist()]))
+    chances = np.array([chance.get(tuple(r), 0.5) for r in rows[names].to_numpy().tolist()])
+    return trained(rows["buckets"].tolist(), rows["often"].tolist(), chances)
 
 
 def with_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -125,9 +161,13 @@ def with_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
         for batch in batches:
             quality = []
             for _, data, offsets in text_pieces(batch.column("text")):
-                sums = np.concatenate([[0.0], np.cumsum(weights[run_buckets(data)])])
-                sizes = np.diff(offsets)
-                mean = np.diff(sums[offsets]) / np.maximum(sizes, 1) + constant
+                sizes, sums = np.diff(offsets), np.zeros(len(offsets) - 1)
+                if len(data) > PIECE_BYTES:
+                    for text, buckets in parts(data, offsets):
+                        sums[text] += weights[buckets].sum()
+                elif len(data):
+                    sums[sizes > 0] = np.add.reduceat(weights[run_buckets(data, offsets[1:])], offsets[:-1][sizes > 0])
+                mean = sums / np.maximum(sizes, 1) + constant
                 quality.append(np.where(sizes > 0, 1 / (1 + np.exp(-np.clip(mean, -30, 30))), 0.0))
             values = np.concatenate([np.zeros(0), *quality])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values), pa.array(values > GOOD_ABOVE)], ["doc_id", "quality", "kept"])

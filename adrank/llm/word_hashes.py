@@ -15,7 +15,9 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 WORD_BITS = 2**64
-PIECE_BYTES = 4 << 20
+#: Bytes of the whole texts that are worked on together, and of each step within.
+PIECE_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -43,11 +45,26 @@ def byte_numbers(silent: bytes, fold_case: bool) -> np.ndarray:
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """A hash of each run of bytes from one start to the next."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    up, down = powers(max(PIECE_BYTES, 1 << int(len(data)).bit_length()))
-    return mixed(np.add.reduceat(table[data] * up[: len(data)], starts) * down[starts])
+    """A hash of each run of bytes from one start to the next.
+
+    Bytes are taken part by part, so that long data need little memory besides the result.
+    """
+    found = np.zeros(len(starts), np.uint64)
+    up, down = powers(PART_BYTES)
+    for a in range(0, len(data), PART_BYTES):
+        part = table[data[a : a + PART_BYTES]]
+        part *= up[: len(part)]
+        first, last = np.searchsorted(starts, (a, a + PART_BYTES))
+        here = starts[first:last] - a
+        if first and (len(here) == 0 or here[0]):
+            # The run that an earlier part began.
+            rest = int(part[: here[0] if len(here) else None].sum(dtype=np.uint64)) * pow(BASE, a - int(starts[first - 1]), WORD_BITS)
+            found[first - 1] = (int(found[first - 1]) + rest) % WORD_BITS
+        if len(here):
+            found[first:last] = np.add.reduceat(part, here) * down[here]
+    for a in range(0, len(found), PART_BYTES):
+        found[a : a + PART_BYTES] = mixed(found[a : a + PART_BYTES])
+    return found
 
 
 def text_pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
