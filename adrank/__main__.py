@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = sub.add_parser("daily-run", help="score the day before the run date and replace that day")
     daily.add_argument("--results", required=True)
     daily.add_argument("--staging", required=True)
-    daily.add_argument("--run-date", required=True)
+    daily.add_argument("--run-date", help="yyyy-MM-dd; today by default")
 
     backfill = sub.add_parser("backfill", help="score every day; store the lists and their keyed copy")
     backfill.add_argument("--results", required=True)

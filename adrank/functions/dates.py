@@ -96,6 +96,19 @@ def raw_prefix_for_day(day: _dt.date) -> str:
     return day.isoformat() + " "
 
 
+def raw_days_filter(raw: Column | str, days: list[_dt.date]) -> Column:
+    """The same pre-filter for any number of days: a range of text for each run of consecutive days, plus day-first texts."""
+    raw, one = _col(raw), _dt.timedelta(days=1)
+    chosen = set(days)
+    firsts = sorted(d for d in chosen if d - one not in chosen)
+    lasts = sorted(d for d in chosen if d + one not in chosen)
+    found = raw.isin(sorted({text for day in chosen for text in raw_texts_for_day(day)}))
+    for first, last in zip(firsts, lasts):
+        # A time of day follows after a blank, with digits, which sort before the letter.
+        found = found | raw.between(first.isoformat(), f"{last.isoformat()} T")
+    return found
+
+
 def raw_day_filter(raw: Column | str, day: _dt.date) -> Column:
     """Pushdown-friendly pre-filter on raw date text for one day.
 
@@ -106,6 +119,11 @@ def raw_day_filter(raw: Column | str, day: _dt.date) -> Column:
     return raw.isin(raw_texts_for_day(day)) | raw.startswith(raw_prefix_for_day(day))
 
 
+def today() -> _dt.date:
+    """The current day in UTC."""
+    return _dt.datetime.now(_dt.timezone.utc).date()
+
+
 def as_date(value: _dt.date | str) -> _dt.date:
     """A parameter given as a date or as ``yyyy-MM-dd`` text."""
     if isinstance(value, _dt.datetime):

@@ -59,13 +59,29 @@ def allowlist_bytes(ids: DataFrame) -> int:
     return int(measured["chars"]) + int(measured["n"]) * _ROW_OVERHEAD_BYTES
 
 
+def active_periods(periods: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The periods in which advertisers are active, as an allow-list that depends on the day.
+
+    ``periods`` (advertiser_id, valid_from, valid_to) includes both bounds; a
+    null bound is open. Periods that end before they start cover no day.
+    """
+    known = periods.select("advertiser_id", "valid_from", "valid_to").where("advertiser_id IS NOT NULL AND (valid_from <= valid_to) IS NOT FALSE").distinct()
+    return F.broadcast(known) if allowlist_bytes(known) <= max_broadcast_bytes else known
+
+
 def keep_active(df: DataFrame, active: DataFrame) -> DataFrame:
     """Rows whose advertiser_id exactly equals an allow-list entry.
 
-    ``active`` comes from :func:`active_side`. A left semi-join never
-    multiplies rows, so a repeated allow-list entry changes nothing.
+    ``active`` comes from :func:`active_side`, or from :func:`active_periods`
+    for entries that hold on certain days; then ``df`` has a ``date``. A left
+    semi-join never multiplies rows, so repeated and overlapping entries change
+    nothing.
     """
-    return df.join(active, "advertiser_id", "left_semi").select(*df.columns)
+    if "valid_from" not in active.columns:
+        return df.join(active, "advertiser_id", "left_semi").select(*df.columns)
+    listed = active.withColumnRenamed("advertiser_id", "listed_id")
+    covered = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("date"))) & (F.col("valid_to").isNull() | (F.col("date") <= F.col("valid_to")))
+    return df.join(listed, (F.col("advertiser_id") == F.col("listed_id")) & covered, "left_semi")
 
 
 def day_of(log: DataFrame) -> Column:

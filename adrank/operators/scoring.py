@@ -156,6 +156,24 @@ def consolidate(
     return by_ctr.unionByName(by_views)
 
 
+def backtest(ads_views: DataFrame, product_views: DataFrame, active: DataFrame, k: int = schemas.DEFAULT_K) -> DataFrame:
+    """Per day and model: its lists, the next day's clicks of their advertisers, and those that fell on listed products.
+
+    Lists and clicks meet per product, then per advertiser, so each is
+    aggregated before it is shuffled and nothing is joined.
+    """
+    clicks = ctr_stats(ads_views, active).where("clicks > 0")
+    shown = clicks.select(F.date_sub("date", 1).alias("date"), "advertiser_id", "product_id", F.lit(None).cast("string").alias("modelo"), "clicks")
+    listed = consolidate(ads_views, product_views, active, k).select(*KEYS, "modelo", F.lit(0).cast("bigint").alias("clicks"))
+    in_list = {m: F.max(F.coalesce(F.col("modelo") == m, F.lit(False))) for m in schemas.MODELS}
+    products = listed.unionByName(shown).repartition(*LIST_KEYS).groupBy(*KEYS).agg(F.sum("clicks").alias("clicks"), *[c.alias(m) for m, c in in_list.items()])
+    hits = {m: F.coalesce(F.sum(F.when(F.col(m), F.col("clicks"))), F.lit(0)) for m in schemas.MODELS}
+    of_model = [F.struct(F.lit(m).alias("modelo"), F.max(m).alias("listed"), F.sum("clicks").alias("clicks"), hits[m].alias("hits")) for m in schemas.MODELS]
+    lists = products.groupBy(*LIST_KEYS).agg(F.array(*of_model).alias("m")).select("date", F.explode("m").alias("m")).where("m.listed")
+    total = lists.groupBy("date", "m.modelo").agg(F.count("*").alias("lists"), F.sum("m.clicks").alias("clicks"), F.sum("m.hits").alias("hits"))
+    return total.withColumn("hit_rate", F.try_divide("hits", "clicks"))
+
+
 def overlap_table(recommendations: DataFrame) -> DataFrame:
     """The list table plus ``advertiser_product`` (the two ids, no separator).
 
@@ -274,3 +292,14 @@ SELECT date, advertiser_id, product_id, 'modelo_3' AS modelo,
        row_number() OVER (PARTITION BY date, advertiser_id ORDER BY ctr DESC NULLS LAST, product_id) AS rank,
        clicks, impressions, ctr
 FROM scored QUALIFY rank <= 20"""
+
+BACKTEST_SQL = f"""WITH {LISTS_CTE},
+clicked AS (SELECT date - 1 AS date, advertiser_id, product_id, count(*) AS n FROM counted_ads WHERE type = 'click' GROUP BY ALL),
+owners AS (SELECT DISTINCT date, modelo, advertiser_id FROM lists),
+counted AS (
+  SELECT o.date, o.modelo, count(DISTINCT o.advertiser_id) AS lists, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS clicks,
+         CAST(coalesce(sum(c.n) FILTER (WHERE l.rank IS NOT NULL), 0) AS BIGINT) AS hits
+  FROM owners o LEFT JOIN clicked c USING (date, advertiser_id)
+  LEFT JOIN lists l ON l.date = o.date AND l.modelo = o.modelo AND l.advertiser_id = o.advertiser_id AND l.product_id = c.product_id
+  GROUP BY ALL)
+SELECT date, modelo, lists, clicks, hits, CASE WHEN clicks > 0 THEN hits / clicks END AS hit_rate FROM counted"""

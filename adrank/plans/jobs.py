@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adrank import schemas
-from adrank.functions.dates import as_date, raw_texts_for_day, raw_prefix_for_day
+from adrank.functions.dates import as_date, raw_days_filter
 from adrank.operators import scoring
 from adrank.operators.prepare import (
     active_side,
@@ -107,14 +107,6 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- day selection
 
 
-def _raw_days_filter(raw: str, days: list[_dt.date]):
-    texts = sorted({t for d in days for t in raw_texts_for_day(d)})
-    cond = F.col(raw).isin(texts)
-    for d in days:
-        cond = cond | F.col(raw).startswith(raw_prefix_for_day(d))
-    return cond
-
-
 def logs_for_days(log: DataFrame, days: Iterable[_dt.date]) -> DataFrame:
     """Log rows of the given days.
 
@@ -124,8 +116,8 @@ def logs_for_days(log: DataFrame, days: Iterable[_dt.date]) -> DataFrame:
     days = sorted({as_date(d) for d in days})
     if not days:
         return log.limit(0)
-    if isinstance(log.schema["date"].dataType, T.StringType) and len(days) <= 62:
-        log = log.where(_raw_days_filter("date", days))
+    if isinstance(log.schema["date"].dataType, T.StringType):
+        log = log.where(raw_days_filter("date", days))
     return log.where(day_of(log).isin(days))
 
 

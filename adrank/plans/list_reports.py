@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.functions.dates import as_date, iso_day
+from adrank.functions.dates import as_date, iso_day, today
 from adrank.operators import analytics, audit, scoring
 from adrank.operators.prepare import active_side, countable_ads, countable_views, keep_active
 from adrank.session import shared_dir
@@ -112,12 +112,18 @@ def recommendation_history(
     spark: SparkSession, root: str, day: _dt.date | str | None = None,
     days_back: int = analytics.DEFAULT_HISTORY_DAYS,
 ) -> DataFrame:
+    """Per advertiser and model, the exported lists of the eight days ending on ``day`` (default: today)."""
     published = read_published_recs(spark, root)
-    day = as_date(day) if day is not None else latest_day(published.select(iso_day("date").alias("date")))
+    day = as_date(day) if day is not None else today()
     lists = analytics.published_lists(_history_window(published, day, days_back))
     return analytics.history(lists, day, days_back)
 
 
+def latest_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history that ends on the latest exported day."""
+    return recommendation_history(spark, root, latest_day(read_published_recs(spark, root).select(iso_day("date").alias("date"))))
+
+
 def new_products(
     spark: SparkSession, root: str, modelo: str = schemas.CTR_MODEL, day: _dt.date | str | None = None
 ) -> DataFrame:
@@ -232,7 +238,7 @@ def history_lookup(
     spark: SparkSession, root: str, advertiser_id: str, modelo: str, day: _dt.date | str | None = None
 ) -> DataFrame:
     """One advertiser's exported lists under one model for the eight days ending on ``day`` (default: today)."""
-    day = as_date(day) if day is not None else _dt.date.today()
+    day = as_date(day) if day is not None else today()
     published = _history_window(read_published_recs(spark, root), day, analytics.DEFAULT_HISTORY_DAYS)
     return analytics.history_lookup(analytics.published_lists(published), advertiser_id, modelo, day)
 

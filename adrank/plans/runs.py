@@ -5,9 +5,9 @@ runs one job of :mod:`adrank.plans.jobs` or :mod:`adrank.plans.publishing`,
 writes under a fresh folder of ``spark.checkpoint.dir`` unless output paths
 are given, and returns what it stored, read back from storage.
 
-Day parameters left as ``None`` default to the data: the run date defaults to
-the day after the latest day with a countable row, so the data day is that
-latest day.
+The daily run is for today unless a run date is given. Other day parameters left
+as ``None`` default to the data: the day after the latest day with a countable
+row, so the data day is that latest day.
 """
 
 from __future__ import annotations
@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.functions.dates import as_date, duckdb_log_day
-from adrank.operators import analytics, audit, quality
+from adrank.functions.dates import as_date, duckdb_log_day, today
+from adrank.operators import analytics, audit, quality, scoring
 from adrank.operators.scoring import CONSOLIDATE_SQL, COUNTED_ADS_CTE, COUNTED_VIEWS_CTE, LISTS_CTE
-from adrank.operators.prepare import active_side
+from adrank.operators.prepare import active_periods, active_side
 from adrank.plans import jobs
 from adrank.plans.list_reports import NO_DAY, latest_log_day
 from adrank.session import job_folder
 from adrank.sources import store
-from adrank.sources.tables import Logs, read_logs, read_published_recs, read_published_reruns
+from adrank.sources.tables import Logs, read_advertiser_periods, read_logs, read_published_recs, read_published_reruns
 
 
 def _default_run_date(spark: SparkSession, root: str, run_date) -> _dt.date:
@@ -111,17 +111,21 @@ def daily_run(
     results_root: str | None = None,
     staging_root: str | None = None,
 ) -> DataFrame:
-    """Score the day before ``run_date`` and store it; return that stored day."""
-    run_date = _default_run_date(spark, root, run_date)
+    """Score the day before ``run_date`` (default: today) and store it; return that stored day."""
     return jobs.daily_run(
         spark,
         read_logs(spark, root),
         results_root or job_folder(spark, "recommendations"),
         staging_root or job_folder(spark, "staging"),
-        run_date,
+        run_date if run_date is not None else today(),
     )
 
 
+def latest_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run for the latest day in the logs."""
+    return daily_run(spark, root, _default_run_date(spark, root, None))
+
+
 def backfill_recommendations(
     spark: SparkSession, root: str, results_root: str | None = None, overlap_root: str | None = None
 ) -> DataFrame:
@@ -134,6 +138,15 @@ def backfill_recommendations(
     )
 
 
+def backfill_active_periods(spark: SparkSession, root: str, results_root: str | None = None) -> DataFrame:
+    """Score every day for the advertisers that were active on that day; store the lists by day, replacing all earlier ones."""
+    logs = read_logs(spark, root)
+    results_root = results_root or job_folder(spark, "recommendations")
+    active = active_periods(read_advertiser_periods(spark, root))
+    store.replace_all(scoring.consolidate(logs.ads_views, logs.product_views, active), results_root)
+    return store.read_store(spark, results_root, schemas.RECOMMENDATIONS)
+
+
 def backfill_range(
     spark: SparkSession,
     root: str,
@@ -226,6 +239,12 @@ params AS (SELECT max(date) AS d FROM lists)
 SELECT date, advertiser_id, product_id, modelo, rank FROM lists, params WHERE date BETWEEN d - 6 AND d"""
 
 BACKFILL_RECOMMENDATIONS_SQL = CONSOLIDATE_SQL
+# The same lists with another allow-list: an entry must cover the row's day.
+BACKFILL_ACTIVE_PERIODS_SQL = CONSOLIDATE_SQL.replace(
+    "advertiser_id IN (SELECT advertiser_id FROM advertisers WHERE advertiser_id IS NOT NULL)",
+    """EXISTS (SELECT 1 FROM advertiser_periods p WHERE p.advertiser_id = s.advertiser_id
+        AND s.date >= coalesce(p.valid_from, DATE '0001-01-01') AND s.date <= coalesce(p.valid_to, DATE '9999-12-31'))""",
+)
 RESUME_BACKFILL_SQL = CONSOLIDATE_SQL
 RERUN_LATE_DAYS_SQL = quality.LATE_DAYS_SQL
 IMPORT_PUBLISHED_RESULTS_SQL = audit.IMPORT_PUBLISHED_RESULTS_SQL

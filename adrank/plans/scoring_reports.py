@@ -110,3 +110,9 @@ def ctr_trend_ranking(spark: SparkSession, root: str) -> DataFrame:
     """The 20 products of highest trailing seven-day CTR per day and active advertiser."""
     logs = read_logs(spark, root)
     return scoring.top_trend(logs.ads_views, active_side(logs.advertisers))
+
+
+def backtest_models(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the next day's clicks fell on products that each model's lists recommended."""
+    logs = read_logs(spark, root)
+    return scoring.backtest(logs.ads_views, logs.product_views, active_side(logs.advertisers))

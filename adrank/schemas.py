@@ -50,6 +50,16 @@ PRODUCT_VIEWS = T.StructType(
 
 ADVERTISERS = T.StructType([T.StructField("advertiser_id", T.StringType())])
 
+# When each advertiser was on the allow-list.
+ADVERTISER_PERIODS = T.StructType(
+    [
+        T.StructField("period_id", T.LongType()),
+        T.StructField("advertiser_id", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
 PUBLISHED_RECS = T.StructType(
     [
         T.StructField("row_index", T.LongType()),

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,20 +92,59 @@ def append_rows(rows: DataFrame, root: str) -> None:
 
 # Text is kept exactly: Spark's CSV writer trims surrounding blanks unless told
 # not to, and NULL is written as a control character, which stays apart from an
-# empty text and from any id. Quoted line breaks are kept.
+# empty text. A text that starts with that character gets it twice. Quoted line
+# breaks are kept.
+CSV_NULL = "\x01"
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\x01",
+    "nullValue": CSV_NULL,
     "escape": '"',
     "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
+def csv_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with the text columns as they are written to CSV."""
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c).startswith(CSV_NULL), F.concat(F.lit(CSV_NULL), c)).otherwise(F.col(c)) for c in texts})
+
+
+def from_csv_text(c: Column, kind: T.DataType, date_format: str = "yyyy-MM-dd") -> Column:
+    """A CSV field as a value of type ``kind``; one that can't be read is NULL."""
+    if isinstance(kind, T.StringType):
+        return F.when(c.startswith(CSV_NULL * 2), F.substr(c, F.lit(2))).otherwise(c)
+    return F.try_to_date(c, date_format) if isinstance(kind, T.DateType) else c.try_cast(kind)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Headed CSV, replacing any earlier export at ``path``."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    csv_texts(rows).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def write_dated_csv(rows: DataFrame, root: str, days: list[_dt.date] | None = None) -> None:
+    """Headed CSV by day (``<root>/date=...``), replacing ``days`` whole, or all days if none are given.
+
+    A given day without rows loses its earlier files, too.
+    """
+    written = csv_texts(clustered_by_day(rows)).write.mode("overwrite").options(**CSV_OPTIONS)
+    if days is None:
+        written.options(**REPLACE_ALL).partitionBy("date").csv(root)
+        return
+    written.option("partitionOverwriteMode", "dynamic").partitionBy("date").csv(root)
+    filled = {r["date"] for r in rows.select("date").distinct().collect()}
+    for day in days:
+        if day not in filled:
+            rows.drop("date").limit(0).write.mode("overwrite").options(**CSV_OPTIONS).csv(day_folder(root, day))
+
+
+def read_dated_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """What :func:`write_dated_csv` wrote for rows of ``schema``; filters on ``date`` prune day folders."""
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema if f.name != "date"] + [T.StructField("date", T.DateType())])
+    raw = spark.read.schema(texts).options(**CSV_OPTIONS).csv(root)
+    return raw.select(*[F.col(f.name) if f.name == "date" else from_csv_text(F.col(f.name), f.dataType).alias(f.name) for f in schema])
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
@@ -116,15 +155,7 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, date_
     such as '007' or 'NA' as text. A leading unnamed index column is ignored.
     """
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    cols = []
-    for field in schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.DateType):
-            c = F.try_to_date(c, date_format)
-        elif not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*[from_csv_text(F.col(f"`{f.name}`"), f.dataType, date_format).alias(f.name) for f in schema])
 
 
 def write_json_lines_by_day(docs: DataFrame, path: str) -> None:

@@ -50,6 +50,10 @@ def read_published_reruns(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.PUBLISHED_RERUNS).parquet(table_path(root, "published_reruns"))
 
 
+def read_advertiser_periods(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.ADVERTISER_PERIODS).parquet(table_path(root, "advertiser_periods"))
+
+
 @dataclass(frozen=True)
 class Logs:
     """The three scoring inputs: both logs and the allow-list."""

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLE_NAMES = ("ads_views", "product_views", "advertisers", "published_recs", "published_reruns")
+TABLE_NAMES = ("ads_views", "product_views", "advertisers", "published_recs", "published_reruns", "advertiser_periods")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

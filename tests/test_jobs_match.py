@@ -14,7 +14,7 @@ CASES = [
     (J.load_active_advertisers, J.LOAD_ACTIVE_ADVERTISERS_SQL),
     (J.import_published_results, J.IMPORT_PUBLISHED_RESULTS_SQL),
     (J.stage_daily_logs, J.STAGE_DAILY_LOGS_SQL),
-    (J.daily_run, J.DAILY_RUN_SQL),
+    (J.latest_daily_run, J.DAILY_RUN_SQL),
     (J.backfill_recommendations, J.BACKFILL_RECOMMENDATIONS_SQL),
     (J.backfill_range, J.BACKFILL_RANGE_SQL),
     (J.resume_backfill, J.RESUME_BACKFILL_SQL),
