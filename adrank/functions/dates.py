@@ -76,6 +76,11 @@ def logged_micros(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def arrival_day(ts: Column | str) -> Column:
+    """The UTC day of a timestamp."""
+    return F.date_from_unix_date(F.floor(logged_micros(ts) / _MICROS_PER_DAY).cast("int"))
+
+
 def raw_texts_for_day(day: _dt.date) -> list[str]:
     """Every exact raw text that :func:`log_day` reads as ``day``.
 

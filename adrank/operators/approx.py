@@ -11,12 +11,15 @@ one bounded sketch instead of a shuffle of per-product counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrank import schemas
 from adrank.functions.dates import log_day
-from adrank.operators.prepare import countable_views, keep_active, with_day
+from adrank.operators.prepare import countable_views, day_of, keep_active, with_day
 from adrank.operators.scoring import ctr_stats
 
 # Relative standard deviation of the HLL++ distinct counts. 0.015 gives
@@ -29,6 +32,29 @@ ADVERTISERS_RSD = 0.01
 TOP_ITEMS_TRACKED = 10_000
 # percentile_approx accuracy: rank error at most 1 / accuracy of the values.
 QUANTILE_ACCURACY = 10_000
+# Stored daily sketches keep 2^12 buckets: about 1.6% error, two kilobytes at most.
+SUMMARY_LOG_BUCKETS = 12
+SUMMARIES = T.StructType([T.StructField("date", T.DateType()), T.StructField("advertiser_id", T.StringType()), T.StructField("products", T.BinaryType())])
+
+
+def product_summaries(ads_views: DataFrame, product_views: DataFrame) -> DataFrame:
+    """Per day and advertiser, active or not: a mergeable sketch of the products in ad events or page views."""
+    rows = [log.select(day_of(log).alias("date"), "advertiser_id", "product_id") for log in (ads_views, product_views)]
+    known = rows[0].unionByName(rows[1]).where("advertiser_id IS NOT NULL AND product_id IS NOT NULL")
+    # Sketches of rows without a day are dropped as groups, so that each row's day is parsed once.
+    sketches = known.groupBy("date", "advertiser_id").agg(F.hll_sketch_agg("product_id", SUMMARY_LOG_BUCKETS).alias("products"), F.count("*").alias("n"))
+    return with_day(sketches, "n").drop("n")
+
+
+def products_in_ranges(summaries: DataFrame, range_days: Sequence[int]) -> DataFrame:
+    """Per summarised day, advertiser and length: estimated distinct products of the days that end on it.
+
+    The window holds one advertiser's sketches, one per day.
+    """
+    days = Window.partitionBy("advertiser_id").orderBy(F.unix_date("date"))
+    estimate = lambda n: F.hll_sketch_estimate(F.hll_union_agg("products").over(days.rangeBetween(1 - n, 0)))
+    ranges = F.array(*[F.struct(F.lit(n).cast("bigint").alias("range_days"), estimate(n).alias("est_products")) for n in range_days])
+    return summaries.select("date", "advertiser_id", ranges.alias("r")).select("date", "advertiser_id", F.inline("r"))
 
 
 def approx_distinct_products(product_views: DataFrame, rsd: float = PRODUCTS_RSD) -> DataFrame:

@@ -108,15 +108,15 @@ def top_trend(ads_views: DataFrame, active: DataFrame, k: int = schemas.DEFAULT_
     return ranked.select(*LIST_KEYS, "product_id", F.lit(schemas.TREND_MODEL).alias("modelo"), "rank", "clicks", "impressions", "ctr")
 
 
-def top_k(scored: DataFrame, score: str, k: int = schemas.DEFAULT_K, ascending: bool = False) -> DataFrame:
-    """The k best rows per (date, advertiser_id) by ``score``, with ``rank``.
+def top_k(scored: DataFrame, score: str, k: int = schemas.DEFAULT_K, ascending: bool = False, keys: tuple[str, ...] = tuple(LIST_KEYS)) -> DataFrame:
+    """The k best rows per list (``keys``) by ``score``, with ``rank``.
 
     NULL scores rank last in both directions; ties go to the smaller
     product_id. Filtering ``row_number() <= k`` lets Spark insert a
     WindowGroupLimit that trims each group before the shuffle.
     """
     order = F.asc_nulls_last(score) if ascending else F.desc_nulls_last(score)
-    window = Window.partitionBy(*LIST_KEYS).orderBy(order, F.asc("product_id"))
+    window = Window.partitionBy(*keys).orderBy(order, F.asc("product_id"))
     return scored.withColumn("rank", F.row_number().over(window).cast("bigint")).where(F.col("rank") <= k)
 
 

@@ -16,6 +16,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrank import schemas
 from adrank.functions.dates import as_date, duckdb_log_day, today
@@ -29,6 +30,9 @@ from adrank.sources import store
 from adrank.sources.tables import Logs, read_advertiser_periods, read_logs, read_published_recs, read_published_reruns
 
 
+INGESTED = T.StructType([T.StructField("file", T.StringType())])
+
+
 def _default_run_date(spark: SparkSession, root: str, run_date) -> _dt.date:
     if run_date is not None:
         return as_date(run_date)
@@ -50,10 +54,17 @@ def ingest_product_views(spark: SparkSession, root: str, out: str | None = None)
 
 
 def ingested_logs(spark: SparkSession, root: str, out: str) -> Logs:
-    """Ingest both logs under ``out`` and return them typed and day-partitioned."""
+    """Ingest both logs under ``out`` and return them typed and day-partitioned.
+
+    The input files of each finished log are recorded. As long as they are the
+    same, a later call reads what was ingested instead.
+    """
     raw = read_logs(spark, root)
-    jobs.ingest_log(raw.ads_views, f"{out}/{schemas.ADS_LOG}", with_type=True)
-    jobs.ingest_log(raw.product_views, f"{out}/{schemas.VIEWS_LOG}", with_type=False)
+    for name, log, with_type in ((schemas.ADS_LOG, raw.ads_views, True), (schemas.VIEWS_LOG, raw.product_views, False)):
+        files, record = sorted(log.inputFiles()), f"{out}/_ingested/{name}"
+        if files != sorted(r.file for r in store.read_store(spark, record, INGESTED).collect()):
+            jobs.ingest_log(log, f"{out}/{name}", with_type)
+            spark.createDataFrame([(f,) for f in files], INGESTED).write.mode("overwrite").parquet(record)
     return Logs(
         jobs.read_accepted(spark, f"{out}/{schemas.ADS_LOG}", with_type=True),
         jobs.read_accepted(spark, f"{out}/{schemas.VIEWS_LOG}", with_type=False),

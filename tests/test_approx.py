@@ -98,3 +98,25 @@ def test_ctr_quantiles_within_rank_error(spark, request, which):
             assert lo <= hi, f"{v} is not a value of {adv}"
             slack = max(1.0, 0.01 * n)
             assert lo - slack <= q * n <= hi + slack
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd"])
+def test_products_in_ranges_within_bounds(spark, request, which):
+    folder = request.getfixturevalue(which)
+    _, exact = duck_rows(
+        folder,
+        f"""WITH seen AS (
+              SELECT DISTINCT * FROM (
+                SELECT {DAY} AS date, advertiser_id, product_id FROM ads_views
+                UNION ALL SELECT {DAY}, advertiser_id, product_id FROM product_views) s
+              WHERE date IS NOT NULL AND advertiser_id IS NOT NULL AND product_id IS NOT NULL)
+            SELECT d.date, d.advertiser_id, n, count(DISTINCT s.product_id)
+            FROM (SELECT DISTINCT date, advertiser_id, unnest([7, 28]) AS n FROM seen) d
+            JOIN seen s ON s.advertiser_id = d.advertiser_id AND s.date BETWEEN d.date - CAST(n - 1 AS INTEGER) AND d.date
+            GROUP BY ALL""",
+    )
+    truth = {tuple(row[:3]): row[3] for row in exact}
+    got = {tuple(row)[:3]: row.est_products for row in R.approx_products_in_range(spark, folder).collect()}
+    assert got.keys() == truth.keys()
+    assert sum(abs(got[k] - n) <= max(0.05 * n, 2) for k, n in truth.items()) >= 0.95 * len(truth)
+    assert all(abs(got[k] - n) <= max(0.15 * n, 5) for k, n in truth.items())
