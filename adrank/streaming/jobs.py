@@ -6,16 +6,18 @@ checkpoint folder, so a stopped job restarts where it left off, and every
 sink is exactly-once:
 
 * ingest uses Spark's file sink (its commit log lists each file once);
-* counts are streaming aggregations in update mode whose changed rows are
-  written as versions of a :mod:`adrank.streaming.versioned` table;
-* list maintenance re-ranks, inside ``foreachBatch``, only the days and
-  advertisers a micro-batch touched, reading only those days' folders;
+* counts are stored as what each micro-batch adds, in a folder per day and
+  batch that a replayed batch replaces; readers sum them up, so the stream
+  itself keeps no state that grows;
+* list maintenance scores, inside ``foreachBatch``, only the days a micro-batch
+  touched, from their stored counts, and replaces those days' lists;
 * day-close emission keeps its own clock (the latest ``logged_at`` seen) and
   appends a day's lists once, when the stream passes that day's run time.
 
 ``availableNow`` runs process everything that has arrived and stop; pass
 ``continuous=True`` (or a trigger interval such as ``"30 seconds"``) to keep a
-job running on a processing-time trigger.
+job running on a processing-time trigger. Each trigger with new rows adds a file
+per day that they belong to, so choose an interval of minutes for long runs.
 """
 
 from __future__ import annotations
@@ -33,7 +35,6 @@ from adrank.functions.ratios import ctr
 from adrank.operators import scoring
 from adrank.operators.prepare import countable_ads, countable_views, keep_active, reject_reason
 from adrank.sources import store
-from adrank.streaming import versioned
 
 KEYS = ["date", "advertiser_id", "product_id"]
 LIST_KEYS = ["date", "advertiser_id"]
@@ -190,34 +191,48 @@ def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
 # --------------------------------------------------------------------------- running counts
 
 
-# Micro-batches between compactions of a running-count table.
-COMPACT_EVERY = 50
+BATCH = "batch_id"
 
 
-def _versioned_update(
-    aggregated: DataFrame,
+def write_added(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Store what one micro-batch adds, by day; a replayed batch replaces its own rows."""
+    numbered = store.clustered_by_day(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", BATCH).parquet(root)
+
+
+def read_added(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All that micro-batches have added, with the batch's number."""
+    return store.read_store(spark, root, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+
+
+def read_totals(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], days: list | None = None) -> DataFrame:
+    """Counts (or latest times) per key over all micro-batches; with ``days`` only those days' folders are read."""
+    added = read_added(spark, root, schema)
+    added = added if days is None else added.where(F.col("date").isin(days))
+    total = lambda f: (F.sum if isinstance(f.dataType, T.LongType) else F.max)(f.name).alias(f.name)
+    return added.groupBy(*keys).agg(*[total(f) for f in schema if f.name not in keys]).select(*schema.fieldNames())
+
+
+def _count(
+    rows: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
     root: str,
     checkpoint: str,
     continuous: bool | str,
-    after: Callable[[DataFrame, int], None] | None = None,
-    schema: T.StructType | None = None,
-    keys: list[str] | None = None,
-    compact_every: int = COMPACT_EVERY,
+    after: Callable[[list], None] | None = None,
 ) -> None:
-    spark = aggregated.sparkSession
+    """Store what ``count`` makes of each micro-batch of ``rows``, then call ``after`` with the days it touched."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        versioned.write_version(batch, root, batch_id)
-        if schema is not None and compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            # Fold the touched days' committed versions (all before this batch).
-            versioned.compact(spark, root, schema, keys, _touched_days(batch), batch_id - 1)
-        if after is not None:
-            after(batch, batch_id)
-        batch.unpersist()
+        added = count(batch).persist()
+        write_added(added, root, batch_id)
+        # One micro-batch touches a handful of days (today plus late arrivals).
+        days = [r["date"] for r in added.select("date").distinct().collect()] if after else []
+        added.unpersist()
+        if days:
+            after(days)
 
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(handle)
-    _finish([_start(writer, checkpoint, continuous).start()], continuous)
+    _finish([_start(rows.writeStream.foreachBatch(handle), checkpoint, continuous).start()], continuous)
 
 
 def _ctr_counts(ads: DataFrame, active: DataFrame) -> DataFrame:
@@ -233,47 +248,44 @@ def _view_counts(views: DataFrame, active: DataFrame) -> DataFrame:
     return counted.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
 
 
-def ctr_counts(
-    ads: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool | str = False,
-    compact_every: int = COMPACT_EVERY,
-) -> None:
+def ctr_counts(ads: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool | str = False) -> None:
     """Keep clicks and impressions per day, active advertiser and product up to date."""
-    _versioned_update(
-        _ctr_counts(ads, active), root, checkpoint, continuous, schema=CTR_COUNTS, keys=KEYS,
-        compact_every=compact_every,
-    )
+    _count(ads, lambda batch: _ctr_counts(batch, active), root, checkpoint, continuous)
 
 
 def read_ctr_stats(spark: SparkSession, root: str) -> DataFrame:
-    counts = versioned.read_current(spark, root, CTR_COUNTS, KEYS)
+    counts = read_totals(spark, root, CTR_COUNTS, KEYS)
     return counts.select(*KEYS, "clicks", "impressions", ctr("clicks", "impressions").alias("ctr"))
 
 
 def view_counts(views: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool | str = False) -> None:
     """Keep page views per day, active advertiser and product up to date."""
-    _versioned_update(_view_counts(views, active), root, checkpoint, continuous, schema=VIEW_COUNTS, keys=KEYS)
+    _count(views, lambda batch: _view_counts(batch, active), root, checkpoint, continuous)
 
 
 def read_view_counts(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_current(spark, root, VIEW_COUNTS, KEYS)
+    return read_totals(spark, root, VIEW_COUNTS, KEYS)
 
 
 def active_traffic(
     ads: DataFrame, views: DataFrame, active: DataFrame, root: str, checkpoint: str, continuous: bool | str = False
 ) -> None:
     """Keep impressions, clicks and views per day and active advertiser up to date."""
-    rows = keep_active(_tagged(ads, views).withColumn("date", log_day("date")).where(F.col("date").isNotNull()), active)
     is_ad = F.col("log") == schemas.ADS_LOG
-    counts = rows.groupBy("date", "advertiser_id").agg(
-        F.count_if(is_ad & (F.col("type") == schemas.IMPRESSION)).cast("bigint").alias("impressions"),
-        F.count_if(is_ad & (F.col("type") == schemas.CLICK)).cast("bigint").alias("clicks"),
-        F.count_if(~is_ad).cast("bigint").alias("views"),
-    )
-    _versioned_update(counts, root, checkpoint, continuous, schema=TRAFFIC, keys=LIST_KEYS)
+
+    def traffic(batch: DataFrame) -> DataFrame:
+        rows = keep_active(batch.withColumn("date", log_day("date")).where(F.col("date").isNotNull()), active)
+        return rows.groupBy("date", "advertiser_id").agg(
+            F.count_if(is_ad & (F.col("type") == schemas.IMPRESSION)).cast("bigint").alias("impressions"),
+            F.count_if(is_ad & (F.col("type") == schemas.CLICK)).cast("bigint").alias("clicks"),
+            F.count_if(~is_ad).cast("bigint").alias("views"),
+        )
+
+    _count(_tagged(ads, views), traffic, root, checkpoint, continuous)
 
 
 def read_active_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_current(spark, root, TRAFFIC, LIST_KEYS)
+    return read_totals(spark, root, TRAFFIC, LIST_KEYS)
 
 
 def late_rows(
@@ -285,24 +297,20 @@ def late_rows(
     continuous: bool | str = False,
 ) -> None:
     """Count, per log and day, rows that arrive at or after the day's run time."""
-    rows = _tagged(ads, views).withColumn("date", log_day("date")).where(F.col("date").isNotNull())
-    late = rows.where(logged_micros("logged_at") >= run_time_micros("date", hours))
-    counts = late.groupBy("log", "date").agg(
-        F.count(F.lit(1)).alias("late_rows"), F.max("logged_at").alias("last_logged_at")
-    )
-    _versioned_update(counts, root, checkpoint, continuous, schema=LATE_ROWS, keys=["log", "date"])
 
+    def late(batch: DataFrame) -> DataFrame:
+        rows = batch.withColumn("date", log_day("date")).where(F.col("date").isNotNull())
+        after_run = rows.where(logged_micros("logged_at") >= run_time_micros("date", hours))
+        return after_run.groupBy("log", "date").agg(F.count(F.lit(1)).alias("late_rows"), F.max("logged_at").alias("last_logged_at"))
 
-def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_current(spark, root, LATE_ROWS, ["log", "date"])
+    _count(_tagged(ads, views), late, root, checkpoint, continuous)
 
 
-# --------------------------------------------------------------------------- maintained lists
+def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    return read_totals(spark, root, LATE_ROWS, ["log", "date"])
 
 
-def _touched_days(batch: DataFrame) -> list:
-    # One micro-batch touches a handful of days (today plus late arrivals).
-    return [r["date"] for r in batch.select("date").distinct().collect()]
+# --------------------------------------------------------------------------- maintained lists
 
 
 def top_ctr(
@@ -314,26 +322,14 @@ def top_ctr(
     k: int = schemas.DEFAULT_K,
     continuous: bool | str = False,
 ) -> None:
-    """Keep each active advertiser's daily top-k by CTR up to date, late events included.
-
-    A micro-batch re-ranks only the (day, advertiser) lists whose counts it
-    changed and stores them as a new version that replaces the old list.
-    """
+    """Keep each active advertiser's daily top-k by CTR up to date, late events included."""
     spark = ads.sparkSession
 
-    def rerank(batch: DataFrame, batch_id: int) -> None:
-        days = _touched_days(batch)
-        if not days:
-            return
-        current = versioned.read_current(spark, counts_root, CTR_COUNTS, KEYS, days)
-        touched = batch.select(*LIST_KEYS).distinct()
-        scored = current.join(touched, LIST_KEYS, "left_semi").withColumn("ctr", ctr("clicks", "impressions"))
-        lists = scoring.top_k(scored, "ctr", k).select(*TOP_CTR.fieldNames())
-        versioned.write_version(lists, lists_root, batch_id)
-
-    _versioned_update(
-        _ctr_counts(ads, active), counts_root, checkpoint, continuous, rerank, schema=CTR_COUNTS, keys=KEYS
-    )
+    def rerank(days: list) -> None:
+        scored = read_totals(spark, counts_root, CTR_COUNTS, KEYS, days).withColumn("ctr", ctr("clicks", "impressions"))
+        store.replace_days(scoring.top_k(scored, "ctr", k).select(*TOP_CTR.fieldNames()), lists_root)
+
+    _count(ads, lambda batch: _ctr_counts(batch, active), counts_root, checkpoint, continuous, rerank)
 
 
 def top_product(
@@ -348,23 +344,16 @@ def top_product(
     """Keep each active advertiser's daily top-k most viewed products up to date."""
     spark = views.sparkSession
 
-    def rerank(batch: DataFrame, batch_id: int) -> None:
-        days = _touched_days(batch)
-        if not days:
-            return
-        current = versioned.read_current(spark, counts_root, VIEW_COUNTS, KEYS, days)
-        touched = batch.select(*LIST_KEYS).distinct()
-        lists = scoring.top_k(current.join(touched, LIST_KEYS, "left_semi"), "views", k)
-        versioned.write_version(lists.select(*TOP_PRODUCT.fieldNames()), lists_root, batch_id)
+    def rerank(days: list) -> None:
+        lists = scoring.top_k(read_totals(spark, counts_root, VIEW_COUNTS, KEYS, days), "views", k)
+        store.replace_days(lists.select(*TOP_PRODUCT.fieldNames()), lists_root)
 
-    _versioned_update(
-        _view_counts(views, active), counts_root, checkpoint, continuous, rerank, schema=VIEW_COUNTS, keys=KEYS
-    )
+    _count(views, lambda batch: _view_counts(batch, active), counts_root, checkpoint, continuous, rerank)
 
 
 def read_lists(spark: SparkSession, lists_root: str, schema: T.StructType) -> DataFrame:
-    """The current lists: for each (day, advertiser), its newest stored version."""
-    return versioned.latest_groups(versioned.read_versions(spark, lists_root, schema), LIST_KEYS)
+    """The current lists of every day."""
+    return store.read_store(spark, lists_root, schema)
 
 
 # --------------------------------------------------------------------------- day-close emission
@@ -385,10 +374,10 @@ def daily_recommendations(
 
     Only rows logged before their day's run time count; rows arriving later
     never change an emitted day. Each micro-batch stores its count increments
-    and its latest ``logged_at`` as versions under ``work_root``; days whose
+    and its latest ``logged_at`` under ``work_root``; days whose
     run time the stream has reached are scored from their increments,
     written to ``out_root`` and recorded as emitted. A replayed micro-batch
-    rewrites the same versions and the same days.
+    rewrites the same counts and the same days.
     """
     spark = ads.sparkSession
     counts_root, clock_root = f"{work_root}/counts", f"{work_root}/clock"
@@ -415,29 +404,29 @@ def daily_recommendations(
             F.count_if("is_ad").cast("bigint").alias("ad_rows"),
             F.count_if(~F.col("is_ad")).cast("bigint").alias("views"),
         )
-        versioned.write_version(increments, counts_root, batch_id)
+        write_added(increments, counts_root, batch_id)
         touched = increments.select("date").distinct().withColumn("seen", F.lit(None).cast("bigint"))
-        versioned.write_version(touched, days_root, batch_id)
+        write_added(touched, days_root, batch_id)
         seen = batch.agg(F.max(logged_micros("logged_at")).alias("seen")).select(
             F.lit(None).cast("date").alias("date"), "seen"
         )
-        versioned.write_version(seen, clock_root, batch_id)
+        write_added(seen, clock_root, batch_id)
         batch.unpersist()
 
-        up_to_now = F.col(versioned.BATCH) <= batch_id
-        now = versioned.read_versions(spark, clock_root, clock_schema).where(up_to_now).agg(F.max("seen")).first()[0]
+        up_to_now = F.col(BATCH) <= batch_id
+        now = read_added(spark, clock_root, clock_schema).where(up_to_now).agg(F.max("seen")).first()[0]
         if now is None:
             return
         emitted_before = (
-            versioned.read_versions(spark, emitted_root, emitted_schema)
-            .where(F.col(versioned.BATCH) < batch_id)
+            read_added(spark, emitted_root, emitted_schema)
+            .where(F.col(BATCH) < batch_id)
             .select("date")
         )
         # Days with counts (one small row per day and batch), not yet emitted,
         # whose run time the stream has reached.
         closing = [
             r["date"]
-            for r in versioned.read_versions(spark, days_root, clock_schema)
+            for r in read_added(spark, days_root, clock_schema)
             .where(up_to_now & (run_time_micros("date", hours) <= F.lit(now)))
             .select("date")
             .distinct()
@@ -447,8 +436,8 @@ def daily_recommendations(
         if not closing:
             return
         totals = (
-            versioned.read_versions(spark, counts_root, DAY_COUNTS)
-            .where(F.col("date").isin(closing) & (F.col(versioned.BATCH) <= batch_id))
+            read_added(spark, counts_root, DAY_COUNTS)
+            .where(F.col("date").isin(closing) & (F.col(BATCH) <= batch_id))
             .groupBy(*KEYS)
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("clicks", "impressions", "ad_rows", "views")])
         )
@@ -460,7 +449,7 @@ def daily_recommendations(
         )
         store.replace_days(by_ctr.unionByName(by_views), out_root)
         marks = spark.createDataFrame([(d, True) for d in closing], emitted_schema)
-        versioned.write_version(marks, emitted_root, batch_id)
+        write_added(marks, emitted_root, batch_id)
 
     writer = _tagged(ads, views).writeStream.foreachBatch(handle)
     _finish([_start(writer, checkpoint, continuous).start()], continuous)
