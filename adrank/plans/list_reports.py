@@ -17,7 +17,7 @@ from adrank import schemas
 from adrank.functions.dates import as_date, iso_day, today
 from adrank.operators import analytics, audit, scoring
 from adrank.operators.prepare import active_side, countable_ads, countable_views, keep_active
-from adrank.session import shared_dir
+from adrank.plans.jobs import logs_for_days
 from adrank.sources.tables import read_logs, read_published_recs
 
 
@@ -160,22 +160,23 @@ def model_overlap_from_logs(spark: SparkSession, root: str) -> DataFrame:
     return analytics.model_overlap(scored_lists(spark, root))
 
 
-def checkpointed_lists(spark: SparkSession, root: str, k: int = schemas.DEFAULT_K) -> DataFrame:
-    """Scored lists saved to the shared checkpoint folder.
+def scored_days(spark: SparkSession, root: str, last: _dt.date | str | None, days_back: int) -> tuple[_dt.date, DataFrame]:
+    """``last`` (default: the latest day in the logs) and the lists scored for it and the ``days_back`` days before.
 
-    Lists are small next to the logs; saving them once lets a query derive a
-    parameter (the latest day) and then answer from the saved lists, instead
-    of scanning the logs twice.
+    The days are settled first, so only their rows are read and scored.
     """
-    shared_dir(spark)
-    return scored_lists(spark, root, k).checkpoint(eager=True)
+    last = as_date(last) if last is not None else latest_log_day(spark, root) or NO_DAY
+    logs = read_logs(spark, root)
+    days = [last - _dt.timedelta(days=n) for n in range(days_back + 1)]
+    recs = scoring.consolidate(logs_for_days(logs.ads_views, days), logs_for_days(logs.product_views, days), active_side(logs.advertisers))
+    return last, analytics.ranked_lists(recs)
 
 
 def new_products_from_logs(
     spark: SparkSession, root: str, modelo: str = schemas.CTR_MODEL, day: _dt.date | str | None = None
 ) -> DataFrame:
-    lists = checkpointed_lists(spark, root)
-    return analytics.new_products(lists, modelo, as_date(day) if day is not None else latest_day(lists))
+    day, lists = scored_days(spark, root, day, 1)
+    return analytics.new_products(lists, modelo, day)
 
 
 def variation_series_from_logs(spark: SparkSession, root: str, modelo: str = schemas.CTR_MODEL) -> DataFrame:
@@ -186,8 +187,8 @@ def history_from_logs(
     spark: SparkSession, root: str, day: _dt.date | str | None = None,
     days_back: int = analytics.DEFAULT_HISTORY_DAYS,
 ) -> DataFrame:
-    lists = checkpointed_lists(spark, root)
-    return analytics.history(lists, as_date(day) if day is not None else latest_day(lists), days_back)
+    day, lists = scored_days(spark, root, day, days_back)
+    return analytics.history(lists, day, days_back)
 
 
 def list_sizes(spark: SparkSession, root: str) -> DataFrame:

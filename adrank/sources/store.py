@@ -68,9 +68,19 @@ def replace_day(rows: DataFrame, root: str, day: _dt.date | str) -> None:
     rows.drop("date").write.mode("overwrite").parquet(day_folder(root, day))
 
 
-def replace_all(rows: DataFrame, root: str) -> None:
-    """Write the whole store afresh, partitioned by ``date``; earlier days don't survive."""
-    clustered_by_day(rows).write.mode("overwrite").options(**REPLACE_ALL).partitionBy("date").parquet(root)
+def replace_all(rows: DataFrame, root: str, lookup_by: str | None = None) -> None:
+    """Write the whole store afresh, partitioned by ``date``; earlier days don't survive.
+
+    With ``lookup_by`` each file is sorted by that column and has a Bloom filter
+    on it, so that a lookup of one value skips the row groups without it.
+    """
+    clustered = clustered_by_day(rows)
+    if lookup_by is not None:
+        clustered = clustered.sortWithinPartitions("date", lookup_by)
+    written = clustered.write.mode("overwrite").options(**REPLACE_ALL)
+    if lookup_by is not None:
+        written = written.option(f"parquet.bloom.filter.enabled#{lookup_by}", "true")
+    written.partitionBy("date").parquet(root)
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

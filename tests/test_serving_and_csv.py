@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrank import schemas
 from adrank.operators import prepare, scoring, serving
@@ -40,6 +41,34 @@ def test_serving_table_is_built_from_stored_lists(spark, tmp_path):
     assert (found[2, "B", "modelo_1"].new_products, found[2, "B", "modelo_1"].shared, found[2, "B", "modelo_1"].variation) == (1, [], None)
 
 
+def test_a_lookup_skips_most_row_groups(spark, tmp_path):
+    day, root = dt.date(2025, 9, 1), str(tmp_path)
+    lists = spark.range(40_000).select(F.lit(day).alias("date"), F.sha2(F.col("id").cast("string"), 256).alias("advertiser_id"), F.lit("p").alias("product_id"), F.lit("modelo_1").alias("modelo"), F.lit(1).cast("bigint").alias("rank"))
+    spark._jsc.hadoopConfiguration().set("parquet.block.size", "100000")
+    try:
+        store.replace_all(serving.serving_table(lists), root, lookup_by="advertiser_id")
+    finally:
+        spark._jsc.hadoopConfiguration().unset("parquet.block.size")
+    wanted = lists.orderBy("advertiser_id").offset(20_000).first().advertiser_id
+    found = serving_jobs.answer(spark, root, wanted, "2025-09-01", "modelo_1")
+    assert [r.products for r in found.collect()] == [["p"]]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 10_000
+
+
+def test_csv_days_are_read_by_the_stated_format(spark, tmp_path):
+    rows = spark.createDataFrame([("1/9/2025",), ("31/09/2025",), ("2025-09-01",), (None,)], "date string")
+    store.write_csv(rows, str(tmp_path / "t"))
+    schema = T.StructType([T.StructField("date", T.DateType())])
+    found = sorted(str(r.date) for r in store.read_csv_by_name(spark, str(tmp_path / "t"), schema, "d/M/yyyy").collect())
+    assert found == ["2025-09-01", "None", "None", "None"]
+
+
+def test_sorted_lists_come_in_order(spark, sf_small):
+    rows = [tuple(r) for r in scoring_reports.sorted_lists(spark, sf_small).select("date", "advertiser_id", "modelo", "rank").collect()]
+    assert len(rows) > 1000 and rows == sorted(rows)
+
+
 def test_overlapping_periods_never_multiply_rows(spark):
     day = dt.date(2025, 9, 10)
     periods = [("A", None, day), ("A", day, None), ("A", day, day), ("B", day, dt.date(2025, 9, 9)), ("C", dt.date(2025, 9, 11), None), (None, None, None)]
