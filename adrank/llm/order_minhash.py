@@ -33,9 +33,12 @@ def with_fingerprint(rows: DataFrame, text: str, fingerprint: str, k: int = WORD
     words = F.when(trimmed != "", F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
     split = rows.select(*kept, words.alias("_words"))
 
+    # In a text with more words than places, neighbours share one.
+    place_of = lambda i: F.when(F.size("_words") <= PLACES, i).otherwise(F.floor(i.cast("double") * PLACES / F.size("_words")))
+
     def numbered(i: Column) -> Column:
         kmer = F.xxhash64(*[F.get("_words", i + j) for j in range(k)])
-        return kmer.bitwiseAND(F.lit(~PLACES)).bitwiseOR(F.pmod(i, F.lit(PLACES)))
+        return kmer.bitwiseAND(F.lit(~PLACES)).bitwiseOR(place_of(i))
 
     last = F.greatest(F.size("_words") - k, F.lit(0))
     kmers = F.when(F.size("_words") > 0, F.transform(F.sequence(F.lit(0), last), numbered)).otherwise(F.array().cast("array<bigint>"))

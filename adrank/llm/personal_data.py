@@ -206,6 +206,6 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(replaced.select(*[F.col("_new" if c == "text" else c).alias(c) for c in columns], "n_entities"))
 
 
-def pseudonymized_documents(spark: SparkSession, root: str, key: str = "change-this-key") -> DataFrame:
-    """Every document with surrogates in place of personal data."""
+def pseudonymized_documents(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, drawn by the secret ``key``."""
     return pseudonymized(read(spark, root, "documents").select("doc_id", "text"), key)

@@ -168,7 +168,7 @@ def judged(measured: DataFrame, cutoffs: DataFrame, languages: tuple[str, ...] =
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measures and whether the rules keep it."""
-    measured = stored(with_measures(read(spark, root, "documents")).drop("text", "source", "n_chars"), "quality-measures")
+    measured = stored(with_measures(read(spark, root, "documents").select(*DOCUMENT_COLUMNS)).drop("text", "source", "n_chars"), "quality-measures")
     verdicts = judged(measured, proven_cutoffs(measured, read(spark, root, "labels")))
     return verdicts.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"

@@ -25,8 +25,9 @@ from adrank.llm.tables import read
 
 #: Rules for a host with its subdomains, and the start of the path.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Hosts that sites of low worth use.
-JUNK_GLOBS = ("**spam-farm.*/**", "**cheap-pills.*/**", "**casino-win.*/**", "**free-bets.*/**", "**ads-track.*/**")
+#: Hosts that sites of low worth use, with and without a path. A single star never leaves the host.
+JUNK_HOSTS = ("spam-farm", "cheap-pills", "casino-win", "free-bets", "ads-track")
+JUNK_GLOBS = tuple(f"*{name}.*{path}" for name in JUNK_HOSTS for path in ("", "/**"))
 
 
 class GlobAutomaton:
