@@ -243,6 +243,27 @@ def whole_lists(lists: DataFrame) -> DataFrame:
     return lists.where("product_id IS NOT NULL").groupBy("date", "advertiser_id", "modelo").agg(products)
 
 
+def lists_in_force(lists: DataFrame, periods: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Per day from ``first`` to ``last``, advertiser active on it and model: its latest list up to that day.
+
+    ``periods`` comes from :func:`adrank.operators.prepare.active_periods`. An
+    advertiser without any such list has a row with nulls. The window runs
+    over one advertiser and model's days.
+    """
+    start = F.greatest("valid_from", F.lit(first)).alias("start")
+    end = F.least("valid_to", F.lit(last)).alias("end")
+    days = periods.select("advertiser_id", start, end).where("start <= end").select(F.explode(F.sequence("start", "end")).alias("date"), "advertiser_id")
+    models = F.explode(F.array(*map(F.lit, schemas.MODELS))).alias("modelo")
+    asked = days.distinct().select("date", "advertiser_id", models, F.lit(True).alias("asked"))
+    shown = whole_lists(lists.where(F.col("modelo").isin(*schemas.MODELS)))
+    shown = shown.select("date", "advertiser_id", "modelo", F.struct(F.col("date").alias("source_date"), "products").alias("list"))
+    until = Window.partitionBy("advertiser_id", "modelo").orderBy("date")
+    both = asked.unionByName(shown, allowMissingColumns=True)
+    current = both.withColumn("list", F.last("list", ignorenulls=True).over(until)).where("asked")
+    age = F.date_diff("date", "list.source_date").cast("bigint").alias("age_days")
+    return current.select("date", "advertiser_id", "modelo", "list.source_date", age, "list.products")
+
+
 def merged_reruns(lists: DataFrame, reruns: DataFrame) -> DataFrame:
     """The current lists, one row per product: the latest rerun of a list replaces it, an empty one removes it."""
     keys = ["date", "advertiser_id", "modelo"]
@@ -518,6 +539,21 @@ SELECT date, modelo, row_number() OVER (PARTITION BY date, modelo ORDER BY new_p
        advertiser_id, new_products
 FROM fresh WHERE new_products > 0"""
 
+LISTS_IN_FORCE_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
+shown AS (
+  SELECT date, advertiser_id, modelo, list(product_id ORDER BY pos) AS products
+  FROM (SELECT date, advertiser_id, modelo, product_id, min(pos) AS pos FROM plists GROUP BY ALL) p GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM plists),
+asked AS (
+  SELECT DISTINCT d.date, p.advertiser_id, m.modelo
+  FROM days d JOIN advertiser_periods p
+    ON d.date BETWEEN coalesce(p.valid_from, DATE '0001-01-01') AND coalesce(p.valid_to, DATE '9999-12-31')
+  CROSS JOIN (VALUES ('modelo_1'), ('modelo_2')) m(modelo)
+  WHERE p.advertiser_id IS NOT NULL)
+SELECT a.date, a.advertiser_id, a.modelo, s.date AS source_date, a.date - s.date AS age_days, s.products
+FROM asked a ASOF LEFT JOIN shown s
+  ON s.advertiser_id = a.advertiser_id AND s.modelo = a.modelo AND s.date <= a.date"""
+
 MERGED_RERUNS_SQL = f"""WITH {PUBLISHED_LISTS_CTE},
 latest AS (
   SELECT CAST(date AS DATE) AS date, advertiser_id, modelo, products, run_at FROM published_reruns

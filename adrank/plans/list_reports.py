@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from adrank import schemas
 from adrank.functions.dates import as_date, iso_day, today
 from adrank.operators import analytics, audit, scoring
-from adrank.operators.prepare import active_side, countable_ads, countable_views, keep_active
+from adrank.operators.prepare import active_periods, active_side, countable_ads, countable_views, keep_active
 from adrank.plans.jobs import logs_for_days
-from adrank.sources.tables import read_logs, read_published_recs
+from adrank.sources.tables import read_advertiser_periods, read_logs, read_published_recs
 
 
 # Stands in for "the latest day" when there are no lists at all, so that
@@ -254,6 +254,15 @@ def new_products_ranking(spark: SparkSession, root: str) -> DataFrame:
     return analytics.new_products_ranking(_published(spark, root))
 
 
+def lists_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """The exported list to serve to each active advertiser on every day of the export."""
+    published = _published(spark, root)
+    first, last = published.agg(F.min("date"), F.max("date")).first()
+    periods = active_periods(read_advertiser_periods(spark, root))
+    # Without any list there is no day to answer for: a range that ends before it starts.
+    return analytics.lists_in_force(published, periods, first or NO_DAY, last or NO_DAY - _dt.timedelta(days=1))
+
+
 def compare_with_published(spark: SparkSession, root: str) -> DataFrame:
     """Each exported list of the two models against the list scored from the logs."""
     published = _published(spark, root).where(F.col("modelo").isin(*schemas.MODELS))

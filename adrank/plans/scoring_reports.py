@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank import schemas
-from adrank.operators import scoring
+from adrank.operators import scoring, tuning
 from adrank.functions.dates import duckdb_log_day
 from adrank.operators import prepare
 from adrank.operators.prepare import active_side
@@ -116,3 +116,9 @@ def backtest_models(spark: SparkSession, root: str) -> DataFrame:
     """How many of the next day's clicks fell on products that each model's lists recommended."""
     logs = read_logs(spark, root)
     return scoring.backtest(logs.ads_views, logs.product_views, active_side(logs.advertisers))
+
+
+def tune_models(spark: SparkSession, root: str) -> DataFrame:
+    """Per advertiser, which model and look-back length would have caught the most clicks of the day after."""
+    logs = read_logs(spark, root)
+    return tuning.tuned_models(logs.ads_views, logs.product_views, active_side(logs.advertisers))
