@@ -223,18 +223,12 @@ def history_lookup(lists: DataFrame, advertiser_id: str, modelo: str, day: _dt.d
     )
 
 
-def new_products_ranking(lists: DataFrame) -> DataFrame:
-    """Per day and model, advertisers by their number of products that no list had the day before, most first.
-
-    The ranking sorts one row per advertiser of a day, however long the lists are.
-    """
+def new_product_counts(lists: DataFrame) -> DataFrame:
+    """Per day, model and advertiser, the number of products that no list had the day before, where there are any."""
     current = lists.where("product_id IS NOT NULL").select("date", "modelo", "advertiser_id", "product_id").distinct()
     before = current.select(F.date_add("date", 1).alias("date"), "product_id").distinct()
     fresh = current.join(before, ["date", "product_id"], "left_anti")
-    counts = fresh.groupBy("date", "modelo", "advertiser_id").agg(F.count("*").alias("new_products"))
-    order = Window.partitionBy("date", "modelo").orderBy(F.desc("new_products"), "advertiser_id")
-    position = F.row_number().over(order).cast("bigint").alias("position")
-    return counts.select("date", "modelo", position, "advertiser_id", "new_products")
+    return fresh.groupBy("date", "modelo", "advertiser_id").agg(F.count("*").alias("new_products"))
 
 
 def whole_lists(lists: DataFrame) -> DataFrame:

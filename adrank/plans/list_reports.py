@@ -18,6 +18,7 @@ from adrank.functions.dates import as_date, iso_day, today
 from adrank.operators import analytics, audit, scoring
 from adrank.operators.prepare import active_periods, active_side, countable_ads, countable_views, keep_active
 from adrank.plans.jobs import logs_for_days
+from adrank.plans.ranking import numbered
 from adrank.sources.tables import read_advertiser_periods, read_logs, read_published_recs
 
 
@@ -251,7 +252,10 @@ def first_list_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_products_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.new_products_ranking(_published(spark, root))
+    """Per day and model, advertisers by their number of products that no list had the day before, most first."""
+    counts = analytics.new_product_counts(_published(spark, root))
+    ranked = numbered(spark, counts, ["date", "modelo"], [F.desc("new_products"), F.asc("advertiser_id")], "position")
+    return ranked.select("date", "modelo", "position", "advertiser_id", "new_products")
 
 
 def lists_in_force(spark: SparkSession, root: str) -> DataFrame:

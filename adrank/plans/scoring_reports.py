@@ -9,13 +9,17 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.operators import scoring, tuning
+from adrank.operators import click_model, scoring, tuning
 from adrank.functions.dates import duckdb_log_day
 from adrank.operators import prepare
 from adrank.operators.prepare import active_side
 from adrank.plans.list_reports import NO_DAY, latest_log_day
+from adrank.plans.ranking import numbered
+from adrank.session import job_folder
+from adrank.sources import store
 from adrank.sources.tables import read_advertisers, read_ads_views, read_logs, read_product_views
 
 
@@ -122,3 +126,19 @@ def tune_models(spark: SparkSession, root: str) -> DataFrame:
     """Per advertiser, which model and look-back length would have caught the most clicks of the day after."""
     logs = read_logs(spark, root)
     return tuning.tuned_models(logs.ads_views, logs.product_views, active_side(logs.advertisers))
+
+
+def learned_click_ranking(spark: SparkSession, root: str, test_days: int = 7) -> DataFrame:
+    """Every active advertiser's products by their learned chance of a click.
+
+    Events of the last ``test_days`` days have no part in the learning and are
+    counted beside it. The daily counts are stored first, as learning reads them several times.
+    """
+    logs = read_logs(spark, root)
+    folder = job_folder(spark, "daily-events")
+    store.replace_all(scoring.ctr_stats(logs.ads_views, active_side(logs.advertisers)).where("clicks + impressions > 0").drop("ctr"), folder)
+    daily = store.read_store(spark, folder, click_model.DAILY_EVENTS)
+    latest = daily.agg(F.max("date")).first()[0] or NO_DAY
+    products = click_model.product_events(daily, latest - _dt.timedelta(days=test_days - 1))
+    ranked = numbered(spark, click_model.with_click_chance(products), ["advertiser_id"], [F.desc("p_click"), F.asc("product_id")], "rank")
+    return ranked.select("advertiser_id", "product_id", "p_click", "rank", "test_events", "test_clicks")

@@ -18,7 +18,7 @@ CASES = [
     (R.model_overlap, A.MODEL_OVERLAP_SQL),
     (R.model_overlap_lookup, A.MODEL_OVERLAP_LOOKUP_SQL),
     (R.model_overlap_sorted, A.MODEL_OVERLAP_SORTED_SQL),
-    (R.recommendation_history, A.RECOMMENDATION_HISTORY_SQL),
+    (R.latest_history, A.RECOMMENDATION_HISTORY_SQL),
     (R.new_products, A.NEW_PRODUCTS_SQL),
     (R.new_products_by_advertiser, A.NEW_PRODUCTS_BY_ADVERTISER_SQL),
     (R.variation_series, A.VARIATION_SERIES_SQL),
