@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs keep false rejection within a stated risk.
 
 Every document is measured (symbols per word, repeated lines, mean word
-length). For each rule and each language, labelled good documents decide how
-strict the cutoff may be: cutoffs are tried from the loosest to the strictest,
-and each must pass an exact binomial test that it rejects at most the allowed
+length). For each language, labelled good documents decide how strict the
+cutoffs may be: they are tightened together, step by step, and each step must
+pass an exact binomial test that all rules together reject at most the allowed
 share of good documents. The first failure ends the sequence, so trying many
-cutoffs costs no confidence; the confidence is divided over rules and
-languages (Bonferroni). Where too few labels exist to prove anything, a rule
-rejects nothing.
+cutoffs costs no confidence; the confidence is divided over languages
+(Bonferroni). Where too few labels exist to prove anything, fewer than about 230
+good ones, the rules reject nothing.
 
 Null texts count as empty. Documents in a language that is not listed, or in
 none, form one stratum of their own. Labels without a quality, or for unknown
@@ -30,11 +30,12 @@ PLACE_BITS = 28
 
 LANGUAGES = ("de", "en", "es", "fr")
 
-#: Cutoffs of each rule, loosest first. A document fails a rule above its cutoff.
+#: Cutoffs of the rules, which are tightened together, the loosest first. A
+#: document fails a rule above its cutoff.
 CUTOFFS = {
     "symbol_rate": (3.0, 2.0, 1.0, 0.5, 0.3, 0.2, 0.1),
-    "dup_line_rate": (0.9, 0.7, 0.5, 0.4, 0.3, 0.2),
-    "word_length": (15.0, 12.0, 10.0, 9.0, 8.0, 7.5, 7.0, 6.5),
+    "dup_line_rate": (0.9, 0.8, 0.7, 0.5, 0.4, 0.3, 0.2),
+    "word_length": (15.0, 12.0, 10.0, 9.0, 8.0, 7.5, 7.0),
 }
 
 #: Share of a stratum's good documents that all rules together may reject, and
@@ -132,28 +133,22 @@ def proven_cutoffs(
     max_false_rejection: float = MAX_FALSE_REJECTION,
     max_miss_chance: float = MAX_MISS_CHANCE,
 ) -> DataFrame:
-    """One row per stratum with the strictest proven cutoff of each rule, or null.
+    """One row per stratum with each rule's cutoff of the strictest proven step, or null.
 
     Has at most one row per listed language and one for all others.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1").select("doc_id")
     rate = rates()
     held_out = measured.select("doc_id", stratum(languages).alias("stratum"), *[c.alias(r) for r, c in rate.items()]).join(good, "doc_id")
-    tried = [(rule, j, cut) for rule, cuts in CUTOFFS.items() for j, cut in enumerate(cuts)]
-    counts = held_out.groupBy("stratum").agg(
-        F.count("*").alias("n"), *[F.count_if(F.col(rule) > cut).alias(f"{rule}_{j}") for rule, j, cut in tried]
-    )
-    share = max_false_rejection / len(CUTOFFS)
-    level = max_miss_chance / (len(CUTOFFS) * (len(languages) + 1))
-    chances = counts.select("stratum", *[chance_of_at_most(F.col(f"{r}_{j}"), F.col("n"), share).alias(f"{r}_{j}") for r, j, _ in tried])
-
-    def strictest(rule: str, cuts: tuple[float, ...]) -> Column:
-        best = F.lit(None).cast("double")
-        for j in reversed(range(len(cuts))):
-            best = F.when(F.col(f"{rule}_{j}") <= level, F.coalesce(best, F.lit(cuts[j])))
-        return best.alias(f"{rule}_cutoff")
-
-    return chances.select("stratum", *[strictest(rule, cuts) for rule, cuts in CUTOFFS.items()])
+    steps = range(len(CUTOFFS["symbol_rate"]))
+    rejected = lambda j: F.greatest(*[F.coalesce(F.col(rule) > cuts[j], F.lit(False)) for rule, cuts in CUTOFFS.items()])
+    counts = held_out.groupBy("stratum").agg(F.count("*").alias("n"), *[F.count_if(rejected(j)).alias(f"rejected_{j}") for j in steps])
+    level = max_miss_chance / (len(languages) + 1)
+    proven = F.array(*[chance_of_at_most(F.col(f"rejected_{j}"), F.col("n"), max_false_rejection) <= level for j in steps])
+    # The steps before the first without proof; the last of them counts.
+    n_proven = counts.select("stratum", (F.array_position(F.array_append(proven, F.lit(False)), F.lit(False)) - 1).cast("int").alias("n_proven"))
+    strictest = lambda cuts: F.when(F.col("n_proven") > 0, F.get(F.array(*map(F.lit, cuts)), F.col("n_proven") - 1))
+    return n_proven.select("stratum", *[strictest(cuts).alias(f"{rule}_cutoff") for rule, cuts in CUTOFFS.items()])
 
 
 def judged(measured: DataFrame, cutoffs: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
