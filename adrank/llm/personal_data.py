@@ -9,8 +9,9 @@ digit, names keep gender and script.
 
 Given names and surnames are entities of their own, so "Mr. John Smith" and "Mr.
 Smith" keep a surname in common. In a text with such a name, its parts are also
-replaced where they stand without a form of address. Of two words after a form
-of address, the first is taken for the given name.
+replaced where they stand without a form of address, unless the words beside them
+show an ordinary word ("in May", "Will you"). Of two words after a form of
+address, the first is taken for the given name.
 
 Two entities never share a surrogate, and no surrogate equals an entity of the
 corpus: where that happens, the later entity is derived anew until it is free.
@@ -31,14 +32,14 @@ from adrank.llm.tables import read, stored
 #: Forms of address by gender; the name after them keeps gender and script.
 FEMALE_TITLES = ("Mrs.", "Ms.", "Miss", "Frau", "Señora", "Sra.", "Madame", "Mme", "госпожа")
 MALE_TITLES = ("Mr.", "Herr", "Señor", "Sr.", "Monsieur", "господин")
-#: Given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "f"): ("Alma", "Berta", "Clara", "Dora", "Elsa", "Flora", "Greta", "Hilda", "Irma", "Julia", "Klara", "Laura", "Marta", "Nora", "Olga", "Paula"),
-    ("latin", "m"): ("Albert", "Bruno", "Carlo", "David", "Edgar", "Felix", "Gustav", "Hugo", "Ivan", "Jonas", "Karl", "Leon", "Martin", "Norbert", "Oskar", "Paul"),
-    ("cyrillic", "f"): ("Анна", "Вера", "Галина", "Дарья", "Елена", "Ирина", "Мария", "Ольга"),
-    ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Иван", "Максим", "Олег"),
+#: Endings of given names by script and gender.
+GIVEN_ENDINGS = {
+    ("latin", "f"): ("a", "ia", "ina", "ella"),
+    ("latin", "m"): ("an", "en", "o", "ert"),
+    ("cyrillic", "f"): ("а", "ия", "ина", "ея"),
+    ("cyrillic", "m"): ("ан", "ей", "им", "ор"),
 }
-#: Syllables that surnames are made of.
+#: Syllables that names are made of.
 SYLLABLES = {
     "latin": ("bar", "bel", "cor", "dan", "fel", "gor", "hal", "kel", "lan", "mar", "nor", "per", "ran", "sol", "tor", "val"),
     "cyrillic": ("бар", "вел", "гор", "дан", "зор", "кор", "лан", "мар", "нор", "пар", "ран", "сол", "тар", "фел", "хол", "чер"),
@@ -47,7 +48,10 @@ SYLLABLES = {
 #: A capitalised word, without the s of a genitive.
 NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
 TITLES = "|".join(t.replace(".", r"\.") for t in FEMALE_TITLES + MALE_TITLES)
-MENTION = rf"(?<![\p{{L}}\p{{N}}]){NAME}"
+#: Words before which, or after which, a capitalised word is an ordinary one: "in May", "Will you".
+NOT_AFTER = "in|since|until|last|next|the|im|seit|der|die|das|den|dem|en|el|la|le|les"
+NOT_BEFORE = "I|you|he|she|it|we|they|there|the|ich|du|er|sie|es|wir|ihr"
+MENTION = rf"(?<![\p{{L}}\p{{N}}])(?<!(?:^|\P{{L}})(?i:{NOT_AFTER}) )(?>{NAME})(?! (?:{NOT_BEFORE})(?!\p{{L}}))"
 #: Kinds of the parts of names, which are written as kind/part.
 GIVEN_F, GIVEN_M, SURNAME = "given_f", "given_m", "surname"
 ENTITIES_PER_TASK = 4000
@@ -115,8 +119,9 @@ def surrogate(kind: Column, value: Column, draw: Column, host_draw: Column, atte
 
     cyrillic = value.rlike(r"/\p{IsCyrillic}")
     by_script = lambda made: F.when(cyrillic, made("cyrillic")).otherwise(made("latin"))
-    given = lambda gender: by_script(lambda script: F.concat_ws("-", *[at(GIVEN_NAMES[script, gender], i % 64) for i in range(1 + attempt)]))
-    surname = F.initcap(by_script(lambda script: F.concat(*[at(SYLLABLES[script], i % 64) for i in range(3 + attempt)])))
+    syllables = lambda script, n: [at(SYLLABLES[script], i % 63) for i in range(n)]
+    given = lambda gender: F.initcap(by_script(lambda script: F.concat(*syllables(script, 2 + attempt), at(GIVEN_ENDINGS[script, gender], 63))))
+    surname = F.initcap(by_script(lambda script: F.concat(*syllables(script, 3 + attempt))))
     name = F.when(kind == GIVEN_F, given("f")).when(kind == GIVEN_M, given("m")).otherwise(surname)
     phone = reformed(value, draw, r"^\+[0-9]+")
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone).otherwise(name)

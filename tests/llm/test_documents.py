@@ -177,7 +177,7 @@ def test_surrogates_keep_type_and_identity(spark, empty):
     first, again, second = [r.text for r in personal_data.pseudonymized(data, "key").filter("doc_id < 3").orderBy("doc_id").collect()]
     assert first == again and not re.search("Anna|Beck|ab.12|mail.example.com|10.0.0.1|555-7713|4111111111111111", first + second)
     name = re.match(r"Frau \w+ \w+", first)[0]
-    assert second.startswith(name) and name.split()[1] in personal_data.GIVEN_NAMES["latin", "f"]
+    assert second.startswith(name) and name.split()[1].endswith(personal_data.GIVEN_ENDINGS["latin", "f"])
     card = re.search(r"\d{16}", second)[0]
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(card))) % 10 == 0
     assert personal_data.pseudonymized(empty, "key").count() == 0
@@ -192,6 +192,23 @@ def test_parts_of_a_name_keep_their_surrogates(spark):
     assert given == given_again != "John" and {surname, wife, *surnames} == {surname} != {"Smith"} and row.n_entities == 6
 
 
+def test_ordinary_words_stay_beside_names_of_the_same_spelling(spark):
+    # An invented person.
+    text = "Mr. Will May came in May. Will you write? Then May left, and Will May wrote."
+    row = personal_data.pseudonymized(spark.createDataFrame([(text,)], "text string"), "key").first()
+    given, surname = re.match(r"Mr\. (\w+) (\w+) ", row.text).groups()
+    assert row.text == f"Mr. {given} {surname} came in May. Will you write? Then {surname} left, and {given} {surname} wrote."
+    assert {given, surname}.isdisjoint({"Will", "May"}) and row.n_entities == 4
+
+
+def test_many_given_names_stay_single_words(spark):
+    # Two thousand invented people.
+    word = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4)).capitalize()
+    people = spark.createDataFrame([(f"Frau {word(i * 7)} Beck",) for i in range(2000)], "text string")
+    names = {r.text for r in personal_data.pseudonymized(people, "key").collect()}
+    assert len(names) == 2000 and all(re.fullmatch(r"Frau [A-Z][a-z]+ [A-Z][a-z]+", name) for name in names)
+
+
 def test_surrogate_names_never_run_out(spark, monkeypatch):
     # Eight surnames of three syllables for twelve invented people.
     monkeypatch.setitem(personal_data.SYLLABLES, "latin", ("bar", "cor"))
