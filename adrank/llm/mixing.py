@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrank.llm.tables import DOCUMENT_COLUMNS, read, stored
+from adrank.plans.ranking import numbered
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -109,18 +110,31 @@ def training_time(number: Column | int) -> Column:
     return time
 
 
+def takes(shares: DataFrame) -> DataFrame:
+    """One row for each pass over each document that the mix takes, with the pass and its time in training."""
+    passes = shares.filter("copies > 0").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return passes.withColumn("time", training_time(F.col("pass")))
+
+
 def mix_report(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document the mix takes, with its source's size and target, and when it first comes up."""
-    docs = stored(sized(read(spark, root, "documents").select("doc_id", "source", "text")).drop("text"), "mixing-sizes")
-    shares = with_shares(docs)
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return shares.select("doc_id", "size", "source_size", "target", taken, F.when(F.col("copies") > 0, training_time(F.lit(1))).alias("training_time"))
+    """How many words of every document the mix takes, with its source's size and target, and when and where it comes up.
+
+    ``positions`` are the document's places in the order of training, from 1 and
+    over all sources, one for each pass; ``training_time`` is the time of the first.
+    """
+    docs = sized(read(spark, root, "documents").select("doc_id", "source", "text")).drop("text")
+    shares = stored(with_shares(stored(docs.withColumn("row", F.monotonically_increasing_id()), "mixing-sizes")), "mixing-shares")
+    order = [F.col(c) for c in ("time", "order", "doc_id", "row", "pass")]
+    placed = numbered(spark, takes(shares).select("time", "order", "doc_id", "row", "pass"), [], order, "position")
+    placed = placed.groupBy("row").agg(F.min("time").alias("training_time"), F.sort_array(F.collect_list("position")).alias("positions"))
+    found = shares.join(placed, "row", "left").withColumn("positions", F.coalesce("positions", F.array().cast("array<bigint>")))
+    taken = (F.size("positions") * F.col("size")).alias("taken")
+    return found.select("doc_id", "size", "source_size", "target", taken, "training_time", "positions")
 
 
 def training_order(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, once for each pass, sorted by their time in training."""
     rows = stored(sized(docs.select(*DOCUMENT_COLUMNS)), "mixing-documents")
-    shares = with_shares(rows).withColumn("pass", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).filter("copies > 0")
-    timed = shares.select(*DOCUMENT_COLUMNS, training_time(F.col("pass")).alias("time"), "order")
+    timed = takes(with_shares(rows)).select(*DOCUMENT_COLUMNS, "time", "order")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return timed.repartitionByRange(partitions, "time", "order").sortWithinPartitions("time", "order").select(*DOCUMENT_COLUMNS)

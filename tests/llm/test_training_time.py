@@ -32,3 +32,16 @@ def test_documents_of_a_source_spread_over_the_whole_training(spark):
         middle = next((t for start, t in of_source if start >= target / 2), None)
         expected = {1.5: 0.38, 1.0: 0.5, 0.5: 0.62}[schedule[0][1]]
         assert middle is None or middle == pytest.approx(expected, abs=0.03)
+
+
+def test_report_places_every_pass_in_the_order_of_training(spark, tmp_path):
+    # Texts made up for the test; the last source is small and comes up three times.
+    rows = [(i, "word " * (i % 7 + 1), "en", "c" if i > 95 else "ab"[i % 2], 5) for i in range(100)] + [(100, None, "en", None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in mixing.mix_report(spark, str(tmp_path)).collect()}
+    places = {place: r.doc_id for r in found.values() for place in r.positions}
+    assert sorted(places) == list(range(1, sum(len(r.positions) for r in found.values()) + 1))
+    assert [places[p] for p in sorted(places)] == [r.doc_id for r in mixing.training_order(docs).collect()]
+    assert all(r.taken == len(r.positions) * r.size for r in found.values())
+    assert max(len(r.positions) for r in found.values()) == 3 and found[100].positions == []
