@@ -14,6 +14,7 @@ advertisers, so it is broadcast only after its size has been measured
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,11 @@ def allowlist_bytes(ids: DataFrame) -> int:
     return int(measured["chars"]) + int(measured["n"]) * _ROW_OVERHEAD_BYTES
 
 
+def tasks_for(rows_per_task: int, *tables: DataFrame) -> int:
+    """How many tasks give each about ``rows_per_task`` rows of ``tables``; stored Parquet is counted by its footers alone."""
+    return max(1, math.ceil(sum(table.count() for table in tables) / rows_per_task))
+
+
 def active_periods(periods: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The periods in which advertisers are active, as an allow-list that depends on the day.
 

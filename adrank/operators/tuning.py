@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.ratios import ctr
+from adrank.operators.prepare import tasks_for
 from adrank.operators.scoring import CTR_STATS_CTE, KEYS, LIST_KEYS, VIEW_COUNTS_CTE, ctr_stats, top_k, view_counts
 
 LOOKBACK_DAYS = (1, 3, 7, 14, 28)
+#: Log rows per task where each day's counts are dealt to the lists of up to 29 days.
+ROWS_PER_TASK = 100_000
+#: Days whose lists are drawn together: shorter periods hold less at once, but take each count more often.
+PERIOD_DAYS = 14
 
 
 def tuned_models(
@@ -28,6 +33,10 @@ def tuned_models(
     Each day's counts are dealt to the days whose lists they take part in, and
     to the day before, whose lists their clicks judge. Only days that are
     followed by clicks are scored, so lists that nothing can judge cost nothing.
+
+    Counts are dealt within tasks that hold some advertisers' lists of one period
+    each. There are as many tasks as the logs' rows ask for, so one task's share
+    stays the same however long the logs are.
     """
     ads, views = ctr_stats(ads_views, active), view_counts(product_views, active)
     judged = F.collect_set(F.when(F.col("clicks") > 0, F.date_sub("date", 1))).alias("judged")
@@ -37,22 +46,26 @@ def tuned_models(
 
     daily = ads.select(*KEYS, "clicks", "impressions").unionByName(views, allowMissingColumns=True)
     taking_part = F.filter("judged", lambda day: day.between(F.date_sub("date", 1), F.date_add("date", max(lookbacks) - 1)))
-    dealt = daily.join(clicked.select("advertiser_id", "judged"), "advertiser_id").select("*", F.explode(taking_part).alias("day"))
-    aged = dealt.withColumn("age", F.date_diff("day", "date"))
+    period = lambda day: F.floor(F.unix_date(day) / PERIOD_DAYS)
+    days = daily.join(clicked.select("advertiser_id", "judged"), "advertiser_id").withColumn("days", taking_part).drop("judged")
+    by_period = days.withColumn("period", F.explode(F.array_distinct(F.transform("days", period))))
+    by_period = by_period.withColumn("days", F.filter("days", lambda day: period(day) == F.col("period")))
+    placed = by_period.repartition(tasks_for(ROWS_PER_TASK, ads_views, product_views), "advertiser_id", "period")
+    aged = placed.withColumn("day", F.explode("days")).withColumn("age", F.date_diff("day", "date"))
 
     # Null where a product has no counted row in the days of a list, so it isn't ranked there.
     within = lambda count, n: F.sum(F.when(F.col("age").between(0, n - 1), F.col(count)))
     sums = [within(count, n).alias(f"{count}_{n}") for n in lookbacks for count in ("clicks", "impressions", "views")]
     after = F.coalesce(F.sum(F.when(F.col("age") == -1, F.col("clicks"))), F.lit(0)).alias("clicks_after")
-    products = aged.groupBy(F.col("day").alias("date"), "advertiser_id", "product_id").agg(after, *sums)
+    products = aged.groupBy("period", F.col("day").alias("date"), "advertiser_id", "product_id").agg(after, *sums)
 
     choice = lambda modelo, n, listed, score: F.struct(F.lit(modelo).alias("modelo"), F.lit(n).cast("bigint").alias("lookback_days"), F.col(listed).isNotNull().alias("listed"), score.alias("score"))
     choices = []
     for n in lookbacks:
         choices.append(choice(schemas.CTR_MODEL, n, f"clicks_{n}", ctr(f"clicks_{n}", f"impressions_{n}")))
         choices.append(choice(schemas.VIEWS_MODEL, n, f"views_{n}", F.col(f"views_{n}").cast("double")))
-    scored = products.select(*KEYS, "clicks_after", F.inline(F.array(*choices))).where("listed")
-    lists = top_k(scored, "score", k, keys=(*LIST_KEYS, "modelo", "lookback_days"))
+    scored = products.select("period", *KEYS, "clicks_after", F.inline(F.array(*choices))).where("listed")
+    lists = top_k(scored, "score", k, keys=("period", *LIST_KEYS, "modelo", "lookback_days"))
     caught = lists.groupBy("advertiser_id", "modelo", "lookback_days").agg(F.sum("clicks_after").alias("hits"))
 
     settings = F.array(*[F.struct(F.lit(m).alias("modelo"), F.lit(n).cast("bigint").alias("lookback_days")) for m in schemas.MODELS for n in lookbacks])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -11,6 +12,7 @@ from adrank.operators import analytics, tuning
 from adrank.operators.prepare import active_periods
 from adrank.plans import list_reports, scoring_reports
 from tests.compare import assert_matches
+from tests.test_plans import plan_text
 
 CASES = [
     (list_reports.lists_in_force, analytics.LISTS_IN_FORCE_SQL),
@@ -50,3 +52,15 @@ def test_longer_lookback_catches_clicks_on_products_of_earlier_days(spark):
     # The list of the 3rd holds the product clicked on the 4th only if it looks back three days.
     assert {(r.modelo, r.lookback_days): r.hits for r in rows} == {(m, n): int(m == "modelo_1" and n > 1) for m in schemas.MODELS for n in tuning.LOOKBACK_DAYS}
     assert {r.clicks for r in rows} == {2} and [(r.modelo, r.lookback_days) for r in rows if r.best] == [("modelo_1", 3)]
+
+
+def test_tuning_is_spread_over_more_tasks_as_the_logs_grow(spark, monkeypatch):
+    rows = [(f"2025-10-{d:02}", "A", f"p{p}", kind, dt.datetime(2025, 11, 1)) for d in range(1, 31) for p in range(d % 4 + 1) for kind in ("click", "impression")]
+    logs = spark.createDataFrame(rows, schemas.ADS_VIEWS)
+    views = logs.drop("type")
+    active = spark.createDataFrame([("A",)], schemas.ADVERTISERS)
+    once = tuning.tuned_models(logs, views, active)
+    monkeypatch.setattr(tuning, "ROWS_PER_TASK", len(rows) // 3)
+    spread = tuning.tuned_models(logs, views, active)
+    assert re.search(r"hashpartitioning\(advertiser_id#\d+, period#\d+L?, 6\)", plan_text(spread))
+    assert sorted(once.collect()) == sorted(spread.collect())
