@@ -15,9 +15,11 @@ from adrank import schemas
 from adrank.functions.dates import arrival_day, duckdb_log_day
 from adrank.functions.lists import ordered_array
 from adrank.functions.ratios import ctr
-from adrank.operators.prepare import day_of, keep_active
+from adrank.operators.prepare import day_of, keep_active, tasks_for
 from adrank.operators.scoring import KEYS, LIST_KEYS, top_k
 
+#: Stored counts per task where each is summed up for all later batches.
+ROWS_PER_TASK = 25_000
 COUNTS = ("events", "clicks", "impressions", "views")
 INCREMENTS = T.StructType(
     [T.StructField("batch", T.DateType()), T.StructField("date", T.DateType()), T.StructField("advertiser_id", T.StringType()), T.StructField("product_id", T.StringType())]
@@ -39,15 +41,18 @@ def increments(ads_views: DataFrame, product_views: DataFrame, active: DataFrame
 
 
 def lists_by_batch(earlier: DataFrame, added: DataFrame, k: int = schemas.DEFAULT_K) -> DataFrame:
-    """(batch, date, advertiser_id, modelo, products): the lists of each day after each of its batches in ``added``.
+    """(batch, date, advertiser_id, modelo, products): an advertiser's lists of each day after each batch in ``added`` with rows for them.
 
     ``earlier`` holds the increments of all batches before those. The lists they
-    gave come with a null batch.
+    gave come with a null batch. Counts are summed up within tasks that hold
+    whole lists, as many as the number of counts asks for.
     """
-    steps = added.select("date", F.col("batch").alias("as_of")).distinct()
-    before = steps.select("date", F.lit(None).cast("date").alias("as_of")).distinct()
+    tasks = tasks_for(ROWS_PER_TASK, earlier, added)
+    steps = added.select(*LIST_KEYS, "batch").repartition(tasks, *LIST_KEYS).groupBy(*LIST_KEYS).agg(F.collect_set("batch").alias("steps"))
     counts = earlier.drop("batch").withColumn("since", F.lit(None).cast("date")).unionByName(added.withColumnRenamed("batch", "since"))
-    known = counts.join(steps.unionByName(before), "date").where("since IS NULL OR since <= as_of")
+    later = F.filter(F.coalesce("steps", F.array().cast("array<date>")), lambda step: F.col("since").isNull() | (F.col("since") <= step))
+    as_of = F.when(F.col("since").isNull(), F.array_append(later, F.lit(None).cast("date"))).otherwise(later)
+    known = counts.repartition(tasks, *LIST_KEYS).join(steps, LIST_KEYS, "left").withColumn("as_of", F.explode(as_of))
     summed = known.groupBy("as_of", *KEYS).agg(*[F.sum(c).alias(c) for c in COUNTS])
     keys = ("as_of", *LIST_KEYS)
     by_ctr = top_k(summed.where("events > 0").withColumn("score", ctr("clicks", "impressions")), "score", k, keys=keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -13,6 +14,7 @@ from adrank.plans import jobs
 from adrank.sources import store
 from adrank.sources.tables import Logs
 from tests.compare import assert_matches, spark_rows
+from tests.test_plans import plan_text
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd"])
@@ -71,3 +73,20 @@ def test_a_resumed_backfill_reads_no_ingested_file_again(spark, sf_small, tmp_pa
     runs.resume_backfill(spark, sf_small, results, days_per_batch=31, max_batches=1, work_root=work)
     monkeypatch.setattr(jobs, "ingest_log", lambda *_: pytest.fail("read again"))
     assert assert_matches(runs.resume_backfill(spark, sf_small, results, days_per_batch=31, work_root=work), sf_small, runs.RESUME_BACKFILL_SQL) > 0
+
+
+def test_lists_by_batch_are_spread_over_more_tasks_as_counts_grow(spark, monkeypatch):
+    day = dt.date(2025, 10, 1)
+    counts = [(day + dt.timedelta(b), day, f"A{a}", f"p{b}", 1, 1, 1, 1) for b in range(4) for a in range(b + 1)]
+    earlier = spark.createDataFrame(counts[:3], increments.INCREMENTS)
+    added = spark.createDataFrame(counts[3:], increments.INCREMENTS)
+    monkeypatch.setattr(increments, "ROWS_PER_TASK", 2)
+    lists = increments.lists_by_batch(earlier, added)
+    assert re.search(r"hashpartitioning\(date#\d+, advertiser_id#\d+, 5\)", plan_text(lists))
+    found = {(r.batch and (r.batch - day).days, r.advertiser_id): r.products for r in lists.collect() if r.modelo == schemas.VIEWS_MODEL}
+    # An advertiser's lists come after each batch with rows for it, and (with no batch) as they were before.
+    assert found == {
+        (None, "A0"): ["p0", "p1"], (None, "A1"): ["p1"],
+        (2, "A0"): ["p0", "p1", "p2"], (2, "A1"): ["p1", "p2"], (2, "A2"): ["p2"],
+        (3, "A0"): ["p0", "p1", "p2", "p3"], (3, "A1"): ["p1", "p2", "p3"], (3, "A2"): ["p2", "p3"], (3, "A3"): ["p3"],
+    }
