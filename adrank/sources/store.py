@@ -103,7 +103,8 @@ def append_rows(rows: DataFrame, root: str) -> None:
 # Text is kept exactly: Spark's CSV writer trims surrounding blanks unless told
 # not to, and NULL is written as a control character, which stays apart from an
 # empty text. A text that starts with that character gets it twice. Quoted line
-# breaks are kept.
+# breaks are kept, so that a file can't be split between tasks: written files end
+# after some rows instead.
 CSV_NULL = "\x01"
 CSV_OPTIONS = {
     "header": "true",
@@ -115,6 +116,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+CSV_FILE_ROWS = 200_000
+
 
 def csv_texts(rows: DataFrame) -> DataFrame:
     """``rows`` with the text columns as they are written to CSV."""
@@ -131,7 +134,7 @@ def from_csv_text(c: Column, kind: T.DataType, date_format: str = "yyyy-MM-dd")
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Headed CSV, replacing any earlier export at ``path``."""
-    csv_texts(rows).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    csv_texts(rows).write.mode("overwrite").options(maxRecordsPerFile=CSV_FILE_ROWS, **CSV_OPTIONS).csv(path)
 
 
 def write_dated_csv(rows: DataFrame, root: str, days: list[_dt.date] | None = None) -> None:

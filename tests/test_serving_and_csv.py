@@ -124,3 +124,11 @@ def test_daily_runs_over_csv_copies_give_the_lists_of_the_tables(spark, odd, tmp
     assert assert_matches(csv_runs.csv_daily_runs(spark, str(tmp_path)), odd, scoring.CONSOLIDATE_SQL) > 0
     lines = spark.read.text(str(tmp_path / "advertisers")).where(F.col("value") == "advertiser_id").count()
     assert lines > 0
+
+
+def test_csv_files_end_after_some_rows_so_that_tasks_share_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "CSV_FILE_ROWS", 10)
+    rows = spark.range(95).select(F.lit(dt.date(2025, 10, 1)).alias("date"), F.concat(F.lit("two\nlines "), "id").alias("product_id")).coalesce(1)
+    store.write_csv(rows, str(tmp_path / "plain"))
+    assert len(list((tmp_path / "plain").glob("*.csv"))) == 10
+    assert sorted(store.read_csv_by_name(spark, str(tmp_path / "plain"), rows.schema).collect()) == sorted(rows.collect())
