@@ -132,3 +132,5 @@ def test_csv_files_end_after_some_rows_so_that_tasks_share_them(spark, tmp_path,
     store.write_csv(rows, str(tmp_path / "plain"))
     assert len(list((tmp_path / "plain").glob("*.csv"))) == 10
     assert sorted(store.read_csv_by_name(spark, str(tmp_path / "plain"), rows.schema).collect()) == sorted(rows.collect())
+    store.write_dated_csv(rows, str(tmp_path / "dated"))
+    assert len(list((tmp_path / "dated").glob("date=2025-10-01/*.csv"))) >= 10
