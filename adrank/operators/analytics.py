@@ -304,8 +304,12 @@ def split_lists(lists: DataFrame) -> DataFrame:
 
 
 def variation_ranking(lists: DataFrame, modelo: str) -> DataFrame:
-    """Advertisers ordered by total list-size change, largest first (ties by id)."""
-    return variation_series(lists, modelo).orderBy(F.desc("total_variations"), "advertiser_id")
+    """Advertisers ordered by total list-size change, largest first (ties by id).
+
+    A sort reads its input twice, first for the ranges. The series are shuffled
+    before it, so that both times only they are read and not worked out again.
+    """
+    return variation_series(lists, modelo).repartition("advertiser_id", "total_variations").orderBy(F.desc("total_variations"), "advertiser_id")
 
 
 def list_turnover(lists: DataFrame) -> DataFrame:

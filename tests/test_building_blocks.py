@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from adrank.operators import analytics, scoring
@@ -10,6 +12,7 @@ from adrank.plans import scoring_reports as S
 from adrank.sources.store import CSV_OPTIONS
 from adrank.sources.tables import read_logs_csv, read_table
 from tests.compare import assert_matches
+from tests.test_plans import plan_text
 
 CASES = [
     (S.previous_day_logs, S.PREVIOUS_DAY_LOGS_SQL),
@@ -49,3 +52,9 @@ def test_csv_logs_round_trip_by_name(spark, request, which, tmp_path):
     assert assert_matches(logs.ads_views, folder, sql) > 0
     sql = "SELECT date, advertiser_id, product_id, logged_at FROM product_views"
     assert assert_matches(logs.product_views, folder, sql) > 0
+
+
+def test_only_finished_series_are_read_again_for_their_order(spark, sf_small):
+    shuffles = re.findall(r"Arguments: (\w+)\(([^)]*)\)", plan_text(L.variation_ranking(spark, sf_small)))
+    kinds = [(kind, "total_variations" in keys) for kind, keys in shuffles if kind.endswith("partitioning")]
+    assert kinds[-2:] == [("hashpartitioning", True), ("rangepartitioning", True)]
