@@ -27,21 +27,25 @@ from adrank.sources.tables import is_folder, read_advertisers, table_path
 from adrank.streaming import jobs as S
 
 
-def _streams(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
+#: Landing sorts each task's rows by day, so a backlog is landed in parts of this size.
+INGEST_BYTES = 256 << 20
+
+
+def _streams(spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None):
     """Both logs as streams, whether a table is one file or a folder of part files."""
 
     def stream(name: str, schema):
         path = table_path(root, name)
         if is_folder(spark, path):
-            return S.log_stream(spark, path, schema, None, max_files_per_trigger)
-        return S.log_stream(spark, root, schema, f"{name}.parquet", max_files_per_trigger)
+            return S.log_stream(spark, path, schema, None, max_files_per_trigger, max_bytes_per_trigger)
+        return S.log_stream(spark, root, schema, f"{name}.parquet", max_files_per_trigger, max_bytes_per_trigger)
 
     return stream("ads_views", schemas.ADS_VIEWS), stream("product_views", schemas.PRODUCT_VIEWS)
 
 
 def stream_ingest_logs(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
     work = work_root or job_folder(spark, "stream-ingest")
-    ads, views = _streams(spark, root)
+    ads, views = _streams(spark, root, max_bytes_per_trigger=INGEST_BYTES)
     S.ingest_logs(ads, views, f"{work}/landed", f"{work}/quarantine", f"{work}/checkpoints")
     return S.read_landed(spark, f"{work}/landed")
 

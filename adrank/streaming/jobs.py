@@ -120,13 +120,20 @@ def log_stream(
     schema: T.StructType,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A log folder read as an unbounded stream of Parquet files, with a fixed schema."""
+    """A log folder read as an unbounded stream of Parquet files, with a fixed schema.
+
+    A backlog is taken in by micro-batches of at most the given number or size
+    of files (one file at least); only one of both can be given.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 

@@ -80,3 +80,13 @@ def test_restart_without_new_rows_changes_nothing(spark, fed):
     run_all()
     assert sorted(spark_rows(S.read_ctr_stats(spark, f"{work}/ctr")), key=repr) == before
     assert sorted(spark_rows(S.read_daily_recommendations(spark, f"{work}/daily")), key=repr) == daily
+
+
+def test_a_backlog_is_landed_in_parts_of_bounded_size(spark, sf_small, tmp_path, monkeypatch):
+    logs = read_logs(spark, sf_small)
+    logs.ads_views.repartition(3).write.parquet(str(tmp_path / "ads_views.parquet"))
+    logs.product_views.repartition(3).write.parquet(str(tmp_path / "product_views.parquet"))
+    monkeypatch.setattr(R, "INGEST_BYTES", 1)
+    landed = R.stream_ingest_logs(spark, str(tmp_path), str(tmp_path / "work"))
+    assert_matches(landed, sf_small, R.STREAM_INGEST_LOGS_SQL)
+    assert len(list((tmp_path / "work/checkpoints/landed/commits").glob("[0-9]*"))) == 3
