@@ -19,12 +19,14 @@ from pyspark.sql import types as T
 
 from adrank import schemas
 from adrank.functions.dates import log_day
-from adrank.operators.prepare import countable_views, day_of, keep_active, with_day
+from adrank.operators.prepare import countable_views, day_of, keep_active, tasks_for, with_day
 from adrank.operators.scoring import ctr_stats
 
 # Relative standard deviation of the HLL++ distinct counts. 0.015 gives
 # 2^13 registers (about 1.2% error): three deviations stay inside 5%.
 PRODUCTS_RSD = 0.015
+# A sketch takes six kilobytes, far more than the few rows of most advertisers' days.
+VIEWS_PER_TASK = 200_000
 # Few groups (one per day), so a finer sketch (2^14 registers) costs little.
 ADVERTISERS_RSD = 0.01
 # Items the frequent-items sketch tracks per group; its count error is about
@@ -58,11 +60,17 @@ def products_in_ranges(summaries: DataFrame, range_days: Sequence[int]) -> DataF
 
 
 def approx_distinct_products(product_views: DataFrame, rsd: float = PRODUCTS_RSD) -> DataFrame:
-    """Per day and advertiser (active or not): estimated distinct viewed products."""
+    """Per day and advertiser (active or not): estimated distinct viewed products.
+
+    There are many groups with few rows each, so the rows are shuffled instead of
+    sketches, to as many tasks as their number asks for. This bounds the sketches
+    that one task holds.
+    """
     rows = product_views.select(log_day("date").alias("date"), "advertiser_id", "product_id").where(
         F.col("date").isNotNull() & F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
     )
-    return rows.groupBy("date", "advertiser_id").agg(
+    placed = rows.repartition(tasks_for(VIEWS_PER_TASK, product_views), "date", "advertiser_id")
+    return placed.groupBy("date", "advertiser_id").agg(
         F.approx_count_distinct("product_id", rsd).alias("est_products")
     )
 

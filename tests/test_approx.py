@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import bisect
+import re
 from collections import defaultdict
 
 import pytest
 
 from adrank.functions.dates import duckdb_log_day
+from adrank.operators import approx
 from adrank.operators.scoring import COUNTED_VIEWS_CTE, CTR_STATS_CTE
 from adrank.plans import approx_reports as R
 from tests.compare import duck_rows
+from tests.test_plans import plan_text
 
 DAY = duckdb_log_day("date")
 
@@ -120,3 +123,11 @@ def test_products_in_ranges_within_bounds(spark, request, which):
     assert got.keys() == truth.keys()
     assert sum(abs(got[k] - n) <= max(0.05 * n, 2) for k, n in truth.items()) >= 0.95 * len(truth)
     assert all(abs(got[k] - n) <= max(0.15 * n, 5) for k, n in truth.items())
+
+
+def test_sketches_are_spread_over_more_tasks_as_views_grow(spark, monkeypatch):
+    views = spark.createDataFrame([("2025-10-01", f"A{i % 10}", f"p{i}") for i in range(30)], "date string, advertiser_id string, product_id string")
+    monkeypatch.setattr(approx, "VIEWS_PER_TASK", 6)
+    found = approx.approx_distinct_products(views)
+    assert re.search(r"hashpartitioning\(date#\d+, advertiser_id#\d+, 5\)", plan_text(found))
+    assert {r.advertiser_id: r.est_products for r in found.collect()} == {f"A{i}": 3 for i in range(10)}
