@@ -21,11 +21,12 @@ import base64
 import hashlib
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,9 @@ BLOCK_PIECES = 8
 #: Bytes around a part that decide where words start in it.
 CONTEXT_BYTES = 64
 
+#: Texts with their ids and the bytes decoded from them.
+DECODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "decoded": pa.binary()})
+
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
@@ -98,25 +102,38 @@ def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return at[np.flatnonzero(start[:-1])]
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, list, np.ndarray, bytes]]:
-    """(first row, pieces of (data, word starts, words per text), hashes of all words, name) of each block."""
-    table, waiting, first = byte_numbers(b"", fold_case=False), [], 0
-
-    def block() -> tuple:
-        name = hashlib.blake2b(digest_size=8)
-        for data, starts, counts, _ in waiting:
-            name.update(data)
-            name.update(counts)
-        return first, [piece[:3] for piece in waiting], np.concatenate([piece[3] for piece in waiting]), name.digest()
+def blocks(texts: pa.Array, summary: Callable[..., tuple]) -> Iterator[tuple[int, list[tuple], bytes]]:
+    """(first row, pieces, name) of each block.
 
+    Of a piece only (words per text, *summary(bytes, word starts, word hashes)) is kept,
+    so that a block takes little more memory than one of its pieces.
+    """
+    table, waiting, first, name = byte_numbers(b"", fold_case=False), [], 0, hashlib.blake2b(digest_size=8)
     for row, data, offsets in text_pieces(texts):
         if len(waiting) == BLOCK_PIECES:
-            yield block()
-            waiting, first = [], row
+            yield first, waiting, name.digest()
+            waiting, first, name = [], row, hashlib.blake2b(digest_size=8)
         starts = word_starts(data, offsets)
-        waiting.append((data, starts, np.diff(np.searchsorted(starts, offsets)), run_hashes(data, starts, table)))
+        counts = np.diff(np.searchsorted(starts, offsets))
+        name.update(data)
+        name.update(counts)
+        waiting.append((counts, *summary(data, starts, run_hashes(data, starts, table))))
     if waiting:
-        yield block()
+        yield first, waiting, name.digest()
+
+
+def distinct_words(data: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Distinct hashes in ascending order, and their words."""
+    distinct, first = np.unique(hashes, return_index=True)
+    ends = np.append(starts, len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    return distinct, words.take(pa.array(first))
+
+
+def word_places(data: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in ascending order, each word's place among them, and how often each occurs."""
+    distinct, place, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    return distinct, place.astype(np.uint32), often
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -133,22 +150,14 @@ def unpacked(data: bytes) -> np.ndarray:
 def word_lists(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words in the order of their hashes, cut by owner."""
     for batch in batches:
-        for _, pieces, hashes, name in blocks(batch.column("text")):
-            distinct, first = np.unique(hashes, return_index=True)
-            ends = np.cumsum([len(starts) for _, starts, _ in pieces])
-            piece = np.searchsorted(ends, first, "right")
-            words = [b""] * len(first)
-            for p, (data, starts, _) in enumerate(pieces):
-                own = np.flatnonzero(piece == p)
-                k = first[own] - (ends[p] - len(starts))
-                stops = np.where(k + 1 < len(starts), starts[np.minimum(k + 1, len(starts) - 1)], len(data))
-                raw = memoryview(data)
-                for i, start, stop in zip(own.tolist(), starts[k].tolist(), stops.tolist()):
-                    words[i] = raw[start:stop].tobytes()
+        for _, pieces, name in blocks(batch.column("text"), distinct_words):
+            distinct, first = np.unique(np.concatenate([hashes for _, hashes, _ in pieces]), return_index=True)
+            words = pa.concat_arrays([own for _, _, own in pieces]).take(pa.array(first))
+            lengths, raw = pc.binary_length(words).to_numpy(), memoryview(words.buffers()[2] or b"")
+            ends = np.cumsum(np.append(0, lengths), dtype=np.int64)
             cuts = np.searchsorted((distinct >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32), np.arange(owners + 1))
-            lists = [words[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-            sizes = [packed(np.array([len(w) for w in ws])) for ws in lists]
-            texts = [b"".join(ws) for ws in lists]
+            sizes = [packed(lengths[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            texts = [raw[a:b] for a, b in zip(ends[cuts[:-1]], ends[cuts[1:]])]
             squeezed = [len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True) for t in texts]
             yield pa.RecordBatch.from_pydict({"block": [name] * owners, "owner": pa.array(range(owners), pa.int32()), "sizes": sizes, "words": squeezed})
 
@@ -160,6 +169,13 @@ def vocabulary(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(RANKS, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def token_bytes(folder: str) -> pa.Array:
+    """The bytes that each id stands for."""
+    tokens = vocabulary(folder)
+    return pa.array([tokens.decode_single_token_bytes(i) for i in range(tokens.n_vocab)], pa.binary())
+
+
 def encoded_lists(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """The ids of each list's words; a word is encoded when it is first met."""
     pieces, known = vocabulary(folder)._encode_single_piece, {}
@@ -172,24 +188,29 @@ def encoded_lists(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
                 word = raw[at : at + size]
                 at += size
                 if word not in known:
-                    known[word] = pieces(word)
+                    known[word] = np.array(pieces(word), "<u4").tobytes()
                 found.append(known[word])
-            counts.append(packed(np.array([len(f) for f in found])))
-            ids.append(packed(np.array([i for f in found for i in f])))
+            counts.append(packed(np.array([len(f) // 4 for f in found])))
+            ids.append(packed(np.frombuffer(b"".join(found), "<u4")))
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("owner"), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())], ["block", "owner", "counts", "ids"])
 
 
 def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's texts as places in its word list; common words have small numbers."""
     for batch in batches:
-        for row, pieces, hashes, name in blocks(batch.column("text")):
-            _, place, often = np.unique(hashes, return_inverse=True, return_counts=True)
+        for row, pieces, name in blocks(batch.column("text"), word_places):
+            distinct = np.unique(np.concatenate([hashes for _, hashes, _, _ in pieces]))
+            own = [np.searchsorted(distinct, hashes) for _, hashes, _, _ in pieces]
+            often = np.zeros(len(distinct), np.int64)
+            for at, (_, _, _, times) in zip(own, pieces):
+                often[at] += times
             by_use = np.argsort(-often, kind="stable")
-            rank = np.empty_like(by_use)
+            rank = np.empty(len(by_use), np.uint32)
             rank[by_use] = np.arange(len(by_use))
-            lengths = np.concatenate([counts for _, _, counts in pieces])
+            places = np.concatenate([rank[at][place] for at, (_, _, place, _) in zip(own, pieces)])
+            lengths = np.concatenate([counts for counts, *_ in pieces])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name]), pa.array([batch.column("doc_id")[row : row + len(lengths)].to_pylist()], pa.list_(pa.int64())), *[pa.array([packed(v)]) for v in (lengths, by_use, rank[place])]],
+                [pa.array([name]), pa.array([batch.column("doc_id")[row : row + len(lengths)].to_pylist()], pa.list_(pa.int64())), *[pa.array([packed(v)]) for v in (lengths, by_use, places)]],
                 ["block", "doc_ids", "lengths", "by_use", "places"],
             )
 
@@ -203,11 +224,12 @@ def joined(texts: pa.Table, lists: pa.Table) -> pa.Table:
     ends, docs, sizes, flat = np.cumsum(counts, dtype=np.int64), [], [], []
     for block in texts.to_pylist():
         words = unpacked(block["by_use"])[unpacked(block["places"])]
-        lengths, last = unpacked(block["lengths"]).astype(np.int64), np.cumsum(np.append(0, counts[words]), dtype=np.int64)
+        upto = np.zeros(len(words) + 1, np.uint32)
+        np.cumsum(counts[words], dtype=np.uint32, out=upto[1:])
         docs += block["doc_ids"]
-        sizes.append(np.diff(last[np.append(0, np.cumsum(lengths))]))
-        for a in range(0, len(words), 1 << 20):
-            some = words[a : a + (1 << 20)]
+        sizes.append(np.diff(upto[np.append(0, np.cumsum(unpacked(block["lengths"]), dtype=np.int64))]))
+        for a in range(0, len(words), PART_BYTES):
+            some = words[a : a + PART_BYTES]
             each = counts[some].astype(np.int64)
             shift = ends[some] - np.cumsum(each)
             flat.append(ids[np.repeat(shift, each) + np.arange(each.sum())].astype(np.int32))
@@ -216,8 +238,12 @@ def joined(texts: pa.Table, lists: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))})
 
 
-def encoded(docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids) of every text of ``docs``, by the vocabulary in ``folder``."""
+def encoded(docs: DataFrame, folder: str, decode: bool = False) -> DataFrame:
+    """(doc_id, ids) of every text of ``docs``, by the vocabulary in ``folder``.
+
+    With ``decode``, the column that :func:`decoded` adds comes along. Each block is then
+    decoded where it was encoded, which saves a second pass of all ids through Python.
+    """
     texts = docs.select("doc_id", "text")
     owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = texts.select("text").mapInArrow(partial(word_lists, owners=owners), "block binary, owner int, sizes binary, words binary")
@@ -225,17 +251,27 @@ def encoded(docs: DataFrame, folder: str) -> DataFrame:
     placed = texts.mapInArrow(positions, "block binary, doc_ids array<long>, lengths binary, by_use binary, places binary")
 
     def join(texts: pa.Table, lists: pa.Table) -> pa.Table:
-        return joined(texts, lists)
+        rows = joined(texts, lists)
+        return pa.Table.from_batches(decoded_rows(rows.to_batches(), folder), DECODED) if decode else rows
 
-    return placed.groupBy("block").cogroup(owned.groupBy("block")).applyInArrow(join, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + ", decoded binary" * decode
+    return placed.groupBy("block").cogroup(owned.groupBy("block")).applyInArrow(join, schema)
 
 
 def decoded_rows(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    tokens = vocabulary(folder)
-    table = [tokens.decode_single_token_bytes(i) for i in range(tokens.n_vocab)]
+    """The tokens of many texts are looked up at once; their bytes then lie end to end."""
+    table = token_bytes(folder)
     for batch in batches:
-        texts = [b"".join([table[i] for i in ids]) for ids in map(lambda s: s.values.to_numpy().tolist(), batch.column("ids"))]
-        yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy()), dtype=np.int64)
+        row = 0
+        while row < batch.num_rows:
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + PART_BYTES, "right")) - 1)
+            part = batch.slice(row, stop - row)
+            found = table.take(part.column("ids").flatten())
+            upto = np.cumsum(np.append(0, pc.binary_length(found).to_numpy()), dtype=np.int32)
+            offsets, data = pa.py_buffer(upto[ends[row : stop + 1] - ends[row]]), found.buffers()[2] or pa.py_buffer(b"")
+            yield part.append_column("decoded", pa.Array.from_buffers(pa.binary(), part.num_rows, [None, offsets, data]))
+            row = stop
 
 
 def decoded(rows: DataFrame, folder: str) -> DataFrame:
@@ -250,7 +286,7 @@ def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decoded(encoded(docs, folder), folder).select(
+    return encoded(docs, folder, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

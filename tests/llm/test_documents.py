@@ -152,6 +152,13 @@ def test_tokens_match_the_library_and_decode(docs, empty):
     assert byte_pairs.token_digests(empty, folder).count() == 0
 
 
+def test_texts_are_decoded_alike_with_and_after_encoding(docs):
+    folder = os.environ["TOKENIZER_DIR"]
+    both = [byte_pairs.encoded(docs, folder, decode=True), byte_pairs.decoded(byte_pairs.encoded(docs, folder), folder)]
+    assert both[0].schema == both[1].schema
+    assert sorted(both[0].collect()) == sorted(both[1].collect())
+
+
 def test_fingerprints_see_edits_and_order(spark, empty):
     words = prose(5, 400).split()
     pairs = [(words, words), (words, words[:300] + prose(6, 100).split()), (words, prose(7, 400).split()), ([], []), (["x"], [])]

@@ -6,8 +6,10 @@ import os
 import random
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
@@ -70,3 +72,19 @@ def test_a_text_of_50_megabytes_takes_less_than_800_more(step):
     folder = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     done = subprocess.run([sys.executable, "-c", MEASURE, step], cwd=folder, capture_output=True, text=True, check=True)
     assert int(done.stdout) < 800
+
+
+@pytest.mark.parametrize("step", ["words", "places"])
+def test_many_texts_of_8_megabytes_take_less_than_50_more(step):
+    rng = random.Random(3)
+    words = [str(rng.randrange(10**5)) for _ in range(4000)]
+    texts = [" ".join(rng.choices(words, k=700)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    run = {"words": lambda b: byte_pairs.word_lists(b, 4), "places": byte_pairs.positions}[step]
+    assert list(run(iter([batch.slice(0, 1)])))  # fills the tables that all texts share
+    tracemalloc.start()
+    try:
+        assert sum(out.num_rows for out in run(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
